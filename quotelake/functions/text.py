@@ -4,12 +4,17 @@ Spark has no Unicode normalisation function, so this one step runs as an
 Arrow-batched pandas UDF; white space is then collapsed with Spark's own regexp.
 """
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Executors need not have this package installed: the UDF travels with its code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _fold(text: str) -> str:
     # NFKC, then full case folding, then NFKC again because folding can undo composition.

@@ -15,17 +15,22 @@ bounds how many tasks call the service at once.
 """
 
 import json
+import sys
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.schemas import PAGE_SCHEMA
 
+# Executors need not have this package installed: the fetch function travels with its code.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_MAX_PAGES = 4
 DEFAULT_PER_PAGE = 250
 DEFAULT_TIMEOUT_S = 30.0
