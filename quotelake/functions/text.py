@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Executors need not have this package installed: the UDF travels with its code.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -21,7 +22,7 @@ def _fold(text: str) -> str:
     return unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", text).casefold())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_batch(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else _fold(v))
 

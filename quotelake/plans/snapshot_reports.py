@@ -91,3 +91,167 @@ def approx_distinct_coins_per_day(spark, folder):
 
 def top_market_cap_per_day(spark, folder, k: int = 10):
     return S.top_market_cap_per_day(prices(spark, folder), k)
+
+
+# ---- the same reports as DuckDB SQL over a ``price_snapshots`` view -----------------
+# Written independently of the DataFrame code above; the tests compare the two.
+
+TABLE_SCAN_SQL = """
+SELECT * FROM price_snapshots
+WHERE ingestion_date BETWEEN DATE '2024-06-10' AND DATE '2024-06-16'
+"""
+
+LATEST_PRICE_PER_COIN_SQL = """
+SELECT id, symbol, name, price_usd, market_cap, volume_24h, api_timestamp, ingestion_date
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY id
+    ORDER BY api_timestamp DESC, ingestion_time DESC, price_usd DESC NULLS LAST,
+             market_cap DESC NULLS LAST, volume_24h DESC NULLS LAST) AS rn
+  FROM price_snapshots
+  WHERE id IS NOT NULL AND price_usd IS NOT NULL AND api_timestamp IS NOT NULL
+) WHERE rn = 1
+"""
+
+DAILY_PRICE_SUMMARY_SQL = """
+SELECT id, ingestion_date, count(*) AS snapshots,
+       arg_min(price_usd, (api_timestamp, ingestion_time, price_usd)) AS first_price,
+       arg_max(price_usd, (api_timestamp, ingestion_time, price_usd)) AS last_price,
+       min(price_usd) AS min_price, max(price_usd) AS max_price, avg(price_usd) AS avg_price
+FROM price_snapshots
+WHERE id IS NOT NULL AND ingestion_date IS NOT NULL AND api_timestamp IS NOT NULL AND price_usd IS NOT NULL
+GROUP BY id, ingestion_date
+"""
+
+PRICE_CHANGE_BETWEEN_LOADS_SQL = """
+WITH points AS (
+  SELECT id, api_timestamp, max(price_usd) AS price_usd FROM price_snapshots
+  WHERE id IS NOT NULL AND api_timestamp IS NOT NULL AND price_usd IS NOT NULL
+  GROUP BY id, api_timestamp
+), paired AS (
+  SELECT id, api_timestamp, price_usd,
+         lag(api_timestamp) OVER (PARTITION BY id ORDER BY api_timestamp) AS prev_api_timestamp,
+         lag(price_usd) OVER (PARTITION BY id ORDER BY api_timestamp) AS prev_price
+  FROM points
+)
+SELECT *, CASE WHEN prev_price <> 0 THEN price_usd / prev_price - 1 END AS change_ratio FROM paired
+"""
+
+COIN_LISTING_SPANS_SQL = """
+SELECT id, min(ingestion_date) AS first_date, max(ingestion_date) AS last_date,
+       count(DISTINCT ingestion_date) AS days_present,
+       count(DISTINCT (ingestion_date, ingestion_time, api_timestamp)) AS loads_present,
+       count(*) AS rows
+FROM price_snapshots WHERE id IS NOT NULL GROUP BY id
+"""
+
+COIN_ATTRIBUTE_HISTORY_SQL = """
+WITH ordered AS (
+  SELECT DISTINCT id, api_timestamp, ingestion_time, symbol, name FROM price_snapshots
+  WHERE id IS NOT NULL AND api_timestamp IS NOT NULL
+), marked AS (
+  SELECT *, lag(symbol) OVER w IS NOT DISTINCT FROM symbol
+            AND lag(name) OVER w IS NOT DISTINCT FROM name
+            AND row_number() OVER w > 1 AS same
+  FROM ordered
+  WINDOW w AS (PARTITION BY id ORDER BY api_timestamp, ingestion_time, symbol NULLS FIRST, name NULLS FIRST)
+), starts AS (
+  SELECT id, api_timestamp, ingestion_time, symbol, name FROM marked WHERE NOT same
+)
+SELECT id, api_timestamp AS valid_from, symbol, name,
+       lead(api_timestamp) OVER w AS valid_to,
+       lead(api_timestamp) OVER w IS NULL AS is_current
+FROM starts
+WINDOW w AS (PARTITION BY id ORDER BY api_timestamp, ingestion_time, symbol NULLS FIRST, name NULLS FIRST)
+"""
+
+SYMBOL_COLLISIONS_SQL = """
+SELECT symbol_key, count(*) AS id_count, list_sort(list(id)) AS ids
+FROM (SELECT DISTINCT lower(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol_key, id
+      FROM price_snapshots WHERE id IS NOT NULL AND symbol IS NOT NULL)
+GROUP BY symbol_key HAVING count(*) >= 2
+"""
+
+MARKET_CAP_RANK_PER_LOAD_SQL = """
+SELECT ingestion_date, ingestion_time, api_timestamp, id,
+       CAST(row_number() OVER (PARTITION BY ingestion_date, ingestion_time, api_timestamp
+                               ORDER BY market_cap DESC, id) AS INTEGER) AS rank,
+       market_cap
+FROM (SELECT ingestion_date, ingestion_time, api_timestamp, id, max(market_cap) AS market_cap
+      FROM price_snapshots WHERE id IS NOT NULL AND market_cap IS NOT NULL
+      GROUP BY ALL)
+"""
+
+PARTITION_ROW_COUNTS_SQL = """
+SELECT ingestion_date, count(*) AS row_count,
+       count(DISTINCT (ingestion_time, api_timestamp)) AS load_count,
+       count(DISTINCT id) AS coin_count
+FROM price_snapshots GROUP BY ingestion_date
+"""
+
+LOAD_SUMMARY_SQL = """
+SELECT ingestion_date, ingestion_time, api_timestamp, count(*) AS row_count,
+       count(DISTINCT id) AS coin_count,
+       count(*) FILTER (WHERE price_usd IS NULL) AS null_price_rows,
+       count(*) FILTER (WHERE id IS NULL) AS null_id_rows
+FROM price_snapshots GROUP BY ALL
+"""
+
+REPEATED_LOADS_SQL = """
+SELECT ingestion_date, api_timestamp, count(DISTINCT ingestion_time) AS load_count,
+       min(ingestion_time) AS first_ingestion_time, max(ingestion_time) AS last_ingestion_time,
+       count(*) AS row_count
+FROM price_snapshots WHERE api_timestamp IS NOT NULL
+GROUP BY ingestion_date, api_timestamp HAVING count(DISTINCT ingestion_time) > 1
+"""
+
+REPEATED_IDS_IN_LOAD_SQL = """
+SELECT ingestion_date, ingestion_time, api_timestamp, id, count(*) AS occurrences,
+       count(DISTINCT price_usd) AS distinct_prices, min(price_usd) AS min_price, max(price_usd) AS max_price
+FROM price_snapshots WHERE id IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+BACKFILLED_LOADS_SQL = """
+SELECT ingestion_date, ingestion_time, api_timestamp, api_date,
+       CAST(api_date - ingestion_date AS INTEGER) AS lag_days, row_count
+FROM (SELECT ingestion_date, ingestion_time, api_timestamp,
+             CAST(DATE '1970-01-01' + CAST(floor(api_timestamp / 86400000) AS INTEGER) AS DATE) AS api_date,
+             count(*) AS row_count
+      FROM price_snapshots WHERE ingestion_date IS NOT NULL AND api_timestamp IS NOT NULL
+      GROUP BY ingestion_date, ingestion_time, api_timestamp)
+WHERE api_date <> ingestion_date
+"""
+
+INGESTION_LAG_STATS_SQL = """
+SELECT ingestion_date, count(*) AS load_count, min(lag) AS min_lag_s,
+       quantile_cont(lag, 0.5) AS median_lag_s, max(lag) AS max_lag_s
+FROM (SELECT DISTINCT ingestion_date, ingestion_time, api_timestamp,
+             (epoch_us(ingestion_time) - api_timestamp * 1000) / 1e6 AS lag
+      FROM price_snapshots WHERE ingestion_date IS NOT NULL AND api_timestamp IS NOT NULL)
+GROUP BY ingestion_date
+"""
+
+DEDUP_SNAPSHOTS_SQL = """
+SELECT id, symbol, name, price_usd, market_cap, volume_24h, api_timestamp, ingestion_time, ingestion_date
+FROM (SELECT *, min(ingestion_time) OVER (PARTITION BY ingestion_date, api_timestamp) AS first_time
+      FROM price_snapshots)
+WHERE api_timestamp IS NULL OR ingestion_time = first_time
+"""
+
+MARKET_TOTALS_PER_LOAD_SQL = """
+SELECT ingestion_date, ingestion_time, api_timestamp,
+       sum(market_cap) AS total_market_cap, sum(volume_24h) AS total_volume,
+       CASE WHEN sum(market_cap) <> 0 THEN max(market_cap) / sum(market_cap) END AS top_share
+FROM price_snapshots GROUP BY ALL
+"""
+
+TOP_MARKET_CAP_PER_DAY_SQL = """
+SELECT ingestion_date, rank, id, market_cap FROM (
+  SELECT ingestion_date, id, market_cap,
+         CAST(row_number() OVER (PARTITION BY ingestion_date ORDER BY market_cap DESC, id) AS INTEGER) AS rank
+  FROM (SELECT ingestion_date, id, max(market_cap) AS market_cap FROM price_snapshots
+        WHERE ingestion_date IS NOT NULL AND id IS NOT NULL AND market_cap IS NOT NULL
+        GROUP BY ingestion_date, id))
+WHERE rank <= 10
+"""
