@@ -131,3 +131,128 @@ def record_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
     pages = body_records(read_table(spark, folder, "api_pages"))
     raw = E.explode_records(raw_lines(spark, folder), [])
     return field_types(pages, "page").unionByName(field_types(raw, "raw"))
+
+
+# ---- the same reports as DuckDB SQL over a ``raw_envelopes`` view -------------------
+# Written independently of the DataFrame code above; the tests compare the two.
+
+# Every line with whether it is a JSON object, its data array (JSON, NULL unless an
+# array) and its timestamp as BIGINT milliseconds, fractions truncated toward zero.
+_PARSED_LINES = r"""
+WITH parsed AS (
+  SELECT path, line_no, dt, value,
+         coalesce(json_valid(value), false) AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'
+           AS is_object
+  FROM raw_envelopes
+), lines AS (
+  SELECT path, line_no, dt, value, is_object,
+         CASE WHEN is_object AND json_type(value, '$.data') = 'ARRAY' THEN json_extract(value, '$.data') END AS data,
+         CASE WHEN is_object AND regexp_full_match(json_extract_string(value, '$.timestamp'),
+                                                   '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+              THEN TRY_CAST(trunc(TRY_CAST(trim(json_extract_string(value, '$.timestamp')) AS DECIMAL(38, 10))) AS BIGINT)
+         END AS api_timestamp
+  FROM parsed
+)
+"""
+
+# One row per element of every line's data array, with its 0-based place.
+_ELEMENTS = _PARSED_LINES + r""", elements AS (
+  SELECT path, line_no, dt, api_timestamp,
+         unnest(json_extract(data, '$[*]')) AS record,
+         unnest(range(CAST(json_array_length(data) AS BIGINT))) AS pos
+  FROM lines WHERE data IS NOT NULL
+)
+"""
+
+# A measure field as DOUBLE: JSON numbers and number text, else NULL.
+_MEASURE = r"""CASE WHEN json_type(record, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+             OR (json_type(record, '$.{f}') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(record, '$.{f}'),
+                                       '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'))
+           THEN TRY_CAST(trim(json_extract_string(record, '$.{f}')) AS DOUBLE) END"""
+
+RAW_SCAN_SQL = _PARSED_LINES + """
+SELECT path, line_no, dt, NOT is_object AS is_corrupt,
+       CAST(json_array_length(data) AS INTEGER) AS data_size,
+       api_timestamp
+FROM lines
+"""
+
+EXPLODE_RECORDS_SQL = _ELEMENTS + """
+SELECT path, line_no, CAST(pos AS INTEGER) AS pos, json_extract_string(record, '$.id') AS id, api_timestamp
+FROM elements
+"""
+
+PROJECT_FIELDS_SQL = _ELEMENTS + f"""
+SELECT path, line_no, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(record, '$.id') AS id,
+       json_extract_string(record, '$.symbol') AS symbol,
+       json_extract_string(record, '$.name') AS name,
+       {_MEASURE.format(f='current_price')} AS price_usd,
+       {_MEASURE.format(f='market_cap')} AS market_cap,
+       {_MEASURE.format(f='total_volume')} AS volume_24h
+FROM elements
+"""
+
+CAST_API_TIMESTAMP_SQL = _PARSED_LINES + """
+SELECT path, line_no, api_timestamp FROM lines WHERE is_object
+"""
+
+STAMP_INGESTION_DATE_SQL = r"""
+SELECT dt,
+       CASE WHEN regexp_full_match(dt, '\d{4}-\d{1,2}-\d{1,2}')
+            THEN TRY_CAST(strptime(dt, '%Y-%m-%d') AS DATE) END AS ingestion_date,
+       count(*) AS line_count
+FROM raw_envelopes GROUP BY dt
+"""
+
+QUARANTINE_CORRUPT_ENVELOPES_SQL = _PARSED_LINES + """
+SELECT path, line_no, dt, reason, CAST(length(value) AS INTEGER) AS length FROM (
+  SELECT *, CASE WHEN NOT coalesce(json_valid(value), false) THEN 'unparseable'
+                 WHEN NOT is_object THEN 'not_object'
+                 WHEN data IS NULL THEN 'no_data'
+                 WHEN json_array_length(data) = 0 THEN 'empty_data' END AS reason
+  FROM lines)
+WHERE reason IS NOT NULL
+"""
+
+RAW_ZONE_INVENTORY_SQL = _PARSED_LINES + """
+SELECT dt, count(DISTINCT path) AS files, count(*) AS lines,
+       count(*) FILTER (WHERE NOT is_object) AS corrupt_lines,
+       CAST(coalesce(sum(json_array_length(data)), 0) AS BIGINT) AS records,
+       min(api_timestamp) AS min_timestamp, max(api_timestamp) AS max_timestamp
+FROM lines GROUP BY dt
+"""
+
+LATEST_RAW_PER_DAY_SQL = _PARSED_LINES + """
+, files AS (
+  SELECT dt, path, max(api_timestamp) AS api_timestamp,
+         CAST(coalesce(sum(json_array_length(data)), 0) AS BIGINT) AS record_count
+  FROM lines GROUP BY dt, path
+)
+SELECT dt, path, api_timestamp, record_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt ORDER BY api_timestamp DESC, path DESC) AS rn
+  FROM files WHERE api_timestamp IS NOT NULL)
+WHERE rn = 1
+"""
+
+WRITTEN_COUNT_SQL = _PARSED_LINES + """
+SELECT dt, CAST(coalesce(sum(json_array_length(data)), 0) AS BIGINT) AS written FROM lines GROUP BY dt
+"""
+
+RECONCILE_RAW_AND_TABLE_SQL = _PARSED_LINES + r"""
+, raw AS (
+  SELECT CASE WHEN regexp_full_match(dt, '\d{4}-\d{1,2}-\d{1,2}')
+              THEN TRY_CAST(strptime(dt, '%Y-%m-%d') AS DATE) END AS ingestion_date,
+         CAST(coalesce(sum(json_array_length(data)), 0) AS BIGINT) AS raw_records
+  FROM lines GROUP BY 1
+), tab AS (
+  SELECT ingestion_date, count(*) AS table_rows FROM price_snapshots
+  WHERE ingestion_date IS NOT NULL GROUP BY 1
+)
+SELECT ingestion_date, raw_records, table_rows, table_rows - raw_records AS diff FROM (
+  SELECT coalesce(raw.ingestion_date, tab.ingestion_date) AS ingestion_date,
+         coalesce(raw_records, 0) AS raw_records, coalesce(table_rows, 0) AS table_rows
+  FROM (SELECT * FROM raw WHERE ingestion_date IS NOT NULL) raw
+  FULL OUTER JOIN tab ON raw.ingestion_date = tab.ingestion_date)
+"""
