@@ -201,7 +201,7 @@ SELECT path, line_no, api_timestamp FROM lines WHERE is_object
 STAMP_INGESTION_DATE_SQL = r"""
 SELECT dt,
        CASE WHEN regexp_full_match(dt, '\d{4}-\d{1,2}-\d{1,2}')
-            THEN TRY_CAST(strptime(dt, '%Y-%m-%d') AS DATE) END AS ingestion_date,
+            THEN CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) END AS ingestion_date,
        count(*) AS line_count
 FROM raw_envelopes GROUP BY dt
 """
@@ -243,7 +243,7 @@ SELECT dt, CAST(coalesce(sum(json_array_length(data)), 0) AS BIGINT) AS written
 RECONCILE_RAW_AND_TABLE_SQL = _PARSED_LINES + r"""
 , raw AS (
   SELECT CASE WHEN regexp_full_match(dt, '\d{4}-\d{1,2}-\d{1,2}')
-              THEN TRY_CAST(strptime(dt, '%Y-%m-%d') AS DATE) END AS ingestion_date,
+              THEN CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) END AS ingestion_date,
          CAST(coalesce(sum(json_array_length(data)), 0) AS BIGINT) AS raw_records
   FROM lines GROUP BY 1
 ), tab AS (
