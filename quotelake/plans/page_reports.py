@@ -75,3 +75,119 @@ def encode_envelope_json(spark: SparkSession, folder: str) -> DataFrame:
     """Each envelope as one line of JSON keeping every record field."""
     env = P.build_envelopes(api_pages(spark, folder))
     return env.select("run_id", "envelope_no", "value", "timestamp", "record_count")
+
+
+# ---- the same reports as DuckDB SQL over an ``api_pages`` view ----------------------
+# Written independently of the DataFrame code above; the tests compare the two.
+
+# Distinct page rows with their own fault, the run's cut (first bad or missing page
+# number) and whether the page is kept under the default cap of 4 pages.
+_JUDGED_PAGES = """
+WITH pages AS (SELECT DISTINCT * FROM api_pages), faults AS (
+  SELECT *,
+         CASE WHEN status IS NULL THEN 'transport_failure'
+              WHEN status >= 400 THEN 'http_error'
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'unparseable'
+              WHEN json_type(body) <> 'ARRAY' THEN 'not_array'
+              WHEN json_array_length(body) = 0 THEN 'empty' END AS fault,
+         row_number() OVER (PARTITION BY run_id ORDER BY page) AS rn
+  FROM pages
+), cuts AS (
+  SELECT run_id, min(CASE WHEN page <> rn THEN rn WHEN fault IS NOT NULL THEN page END) AS cut,
+         max(fetched_ms) AS run_ms, count(DISTINCT page) AS pages_seen
+  FROM faults GROUP BY run_id
+), judged AS (
+  SELECT f.*, c.cut, c.run_ms, c.pages_seen,
+         (c.cut IS NULL OR f.page < c.cut) AND f.page BETWEEN 1 AND 4 AS kept,
+         CASE WHEN f.fault IS NULL THEN CAST(json_array_length(f.body) AS INTEGER) END AS record_count
+  FROM faults f JOIN cuts c USING (run_id)
+)
+"""
+
+# Every record of every kept page, in run order.
+_KEPT_RECORDS = _JUDGED_PAGES + """
+, records AS (
+  SELECT run_id, dt, page, unnest(json_extract(body, '$[*]')) AS record,
+         unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
+  FROM judged WHERE kept
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY page, pos) AS seq FROM records
+)
+"""
+
+_MEASURE = r"""CASE WHEN json_type(record, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+             OR (json_type(record, '$.{f}') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(record, '$.{f}'),
+                                       '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'))
+           THEN TRY_CAST(trim(json_extract_string(record, '$.{f}')) AS DOUBLE) END"""
+
+PAGE_CUTOFF_SQL = _JUDGED_PAGES + """
+SELECT run_id, dt, page, record_count FROM judged WHERE kept
+"""
+
+QUARANTINE_BAD_PAGES_SQL = _JUDGED_PAGES + """
+SELECT run_id, dt, page, status,
+       coalesce(fault, CASE WHEN cut IS NOT NULL AND page >= cut THEN 'after_bad_page' ELSE 'over_cap' END) AS reason
+FROM judged WHERE NOT kept
+"""
+
+RUN_FETCH_SUMMARY_SQL = _JUDGED_PAGES + """
+SELECT run_id, max(dt) AS dt, CAST(max(pages_seen) AS INTEGER) AS pages_seen,
+       CAST(max(cut) AS INTEGER) AS first_bad_page,
+       CAST(count(*) FILTER (WHERE kept) AS INTEGER) AS pages_kept,
+       CAST(coalesce(sum(record_count) FILTER (WHERE kept), 0) AS BIGINT) AS records_kept,
+       max(run_ms) AS envelope_ms
+FROM judged GROUP BY run_id
+"""
+
+PAGE_FAULT_SUMMARY_SQL = _JUDGED_PAGES + """
+SELECT dt, outcome, count(*) AS page_count, count(DISTINCT run_id) AS run_count FROM (
+  SELECT dt, run_id,
+         CASE WHEN kept THEN 'kept'
+              ELSE coalesce(fault, CASE WHEN cut IS NOT NULL AND page >= cut THEN 'after_bad_page'
+                                        ELSE 'over_cap' END) END AS outcome
+  FROM judged)
+GROUP BY dt, outcome
+"""
+
+DECODE_PAGE_JSON_SQL = """
+WITH pages AS (SELECT DISTINCT run_id, page, body FROM api_pages
+               WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+records AS (
+  SELECT run_id, page, unnest(json_extract(body, '$[*]')) AS record,
+         unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
+  FROM pages
+)
+SELECT run_id, page, CAST(pos AS INTEGER) AS pos, json_extract_string(record, '$.id') AS record_id,
+       CASE WHEN json_type(record) = 'OBJECT' THEN CAST(len(json_keys(record)) AS INTEGER) END AS field_count
+FROM records
+"""
+
+CONCAT_PAGES_SQL = _KEPT_RECORDS + """
+SELECT run_id, dt, page, CAST(pos AS INTEGER) AS pos, seq, json_extract_string(record, '$.id') AS id
+FROM numbered
+"""
+
+CAST_MEASURES_SQL = _KEPT_RECORDS + f"""
+SELECT run_id, seq,
+       {_MEASURE.format(f='current_price')} AS price_usd,
+       {_MEASURE.format(f='market_cap')} AS market_cap,
+       {_MEASURE.format(f='total_volume')} AS volume_24h
+FROM numbered
+"""
+
+BUILD_ENVELOPE_SQL = _KEPT_RECORDS + """
+, envelopes AS (
+  SELECT DISTINCT run_id, dt, run_ms,
+         CASE WHEN kept THEN CAST((page - 1) // 4 + 1 AS INTEGER) END AS envelope_no
+  FROM judged WHERE kept
+)
+SELECT r.run_id, coalesce(e.envelope_no, 1) AS envelope_no, r.dt, r.run_ms AS timestamp,
+       CAST(count(n.seq) AS INTEGER) AS record_count,
+       coalesce(list(json_extract_string(n.record, '$.id') ORDER BY n.seq) FILTER (WHERE n.seq IS NOT NULL),
+                CAST([] AS VARCHAR[])) AS ids
+FROM (SELECT DISTINCT run_id, dt, run_ms FROM judged) r
+LEFT JOIN envelopes e ON e.run_id = r.run_id
+LEFT JOIN numbered n ON n.run_id = r.run_id AND (n.page - 1) // 4 + 1 = e.envelope_no
+GROUP BY r.run_id, coalesce(e.envelope_no, 1), r.dt, r.run_ms
+"""

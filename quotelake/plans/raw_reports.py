@@ -256,3 +256,21 @@ SELECT ingestion_date, raw_records, table_rows, table_rows - raw_records AS diff
   FROM (SELECT * FROM raw WHERE ingestion_date IS NOT NULL) raw
   FULL OUTER JOIN tab ON raw.ingestion_date = tab.ingestion_date)
 """
+
+RECORD_FIELD_INVENTORY_SQL = _ELEMENTS + """
+, page_records AS (
+  SELECT unnest(json_extract(body, '$[*]')) AS record
+  FROM (SELECT DISTINCT run_id, page, body FROM api_pages WHERE json_valid(body) AND json_type(body) = 'ARRAY')
+), typed AS (
+  SELECT 'page' AS source, e.key AS field, e.type AS t
+  FROM page_records, json_each(page_records.record) e WHERE json_type(page_records.record) = 'OBJECT'
+  UNION ALL
+  SELECT 'raw' AS source, e.key AS field, e.type AS t
+  FROM elements, json_each(elements.record) e WHERE json_type(elements.record) = 'OBJECT'
+)
+SELECT source, field,
+       CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+              WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       count(*) AS record_count
+FROM typed GROUP BY ALL
+"""
