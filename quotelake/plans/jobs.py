@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from quotelake.operators import pages as P
 from quotelake.operators.envelopes import envelope_summary, quote_rows
 from quotelake.plans import loading as L
+from quotelake.plans.page_reports import JUDGED_PAGES_CTE, KEPT_RECORDS_CTE
+from quotelake.plans.raw_reports import ELEMENTS_CTE, MEASURE_SQL, day_sql
 from quotelake.schemas import PRICE_COLUMNS
 from quotelake.sources import raw_zone, table as tables
 from quotelake.sources.folder import read_table
@@ -171,6 +173,85 @@ def merge_current_prices(spark: SparkSession, folder: str, batches: int = 4) ->
     return merge_in_time_order(spark, read_table(spark, folder, "price_snapshots"), current, batches)
 
 
+
+# ---- the same jobs as DuckDB SQL over the tables as views ---------------------------
+# Written independently of the DataFrame code above; the tests compare the two. The
+# load instant is taken when a job runs, so the SQL leaves ingestion_time out where a
+# job stamps it; the tests check it separately.
+
+_QUOTE_FIELDS = f"""json_extract_string(record, '$.id') AS id,
+       json_extract_string(record, '$.symbol') AS symbol,
+       json_extract_string(record, '$.name') AS name,
+       {MEASURE_SQL.format(f='current_price')} AS price_usd,
+       {MEASURE_SQL.format(f='market_cap')} AS market_cap,
+       {MEASURE_SQL.format(f='total_volume')} AS volume_24h"""
+
+# Every record of every raw line as a table row, with the line's path and folder value.
+_LINE_ROWS_CTE = ELEMENTS_CTE + f"""
+, line_rows AS (SELECT path, dt, {_QUOTE_FIELDS}, api_timestamp FROM elements)
+"""
+
+_ROW_COLUMNS = "id, symbol, name, price_usd, market_cap, volume_24h, api_timestamp"
+
+INGEST_SNAPSHOT_SQL = _LINE_ROWS_CTE + f"""
+SELECT {_ROW_COLUMNS}, DATE '{DEFAULT_DAY_FOLDER}' AS ingestion_date
+FROM line_rows WHERE dt = '{DEFAULT_DAY_FOLDER}'
+"""
+
+BACKFILL_RAW_ZONE_SQL = _LINE_ROWS_CTE + f"""
+SELECT {_ROW_COLUMNS}, {day_sql('dt')} AS ingestion_date FROM line_rows
+"""
+
+STAMP_INGESTION_TIME_SQL = ELEMENTS_CTE + """
+SELECT count(*) AS row_count, count(*) AS stamped,
+       CAST(CASE WHEN count(*) > 0 THEN 1 ELSE 0 END AS BIGINT) AS instants
+FROM elements
+"""
+
+LOAD_LANDED_RUNS_SQL = _LINE_ROWS_CTE + f"""
+SELECT r.run_id, {_ROW_COLUMNS}, {day_sql('r.logical_date')} AS ingestion_date
+FROM fetch_runs r JOIN line_rows q ON q.path = r.raw_path
+"""
+
+# Per run: day, envelope timestamp and the number of kept records.
+_RUN_ENVELOPES_CTE = JUDGED_PAGES_CTE + """
+, run_envelopes AS (
+  SELECT run_id, max(dt) AS dt, max(run_ms) AS timestamp,
+         CAST(coalesce(sum(record_count) FILTER (WHERE kept), 0) AS INTEGER) AS record_count
+  FROM judged GROUP BY run_id
+)
+"""
+
+RAW_LANDING_SQL = _RUN_ENVELOPES_CTE + """
+SELECT dt, run_id, timestamp, record_count, CAST(1 AS INTEGER) AS line_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt ORDER BY timestamp DESC, run_id DESC) AS rn
+  FROM run_envelopes)
+WHERE rn = 1
+"""
+
+# fetch_and_land without raw_path, which names wherever the raw zone was put.
+FETCH_AND_LAND_SQL = _RUN_ENVELOPES_CTE + """
+SELECT e.run_id, strftime(e.dt, '%Y-%m-%d') AS execution_date, r.ts_nodash, e.timestamp, e.record_count
+FROM run_envelopes e LEFT JOIN fetch_runs r ON r.run_id = e.run_id
+"""
+
+PAGES_TO_TABLE_SQL = KEPT_RECORDS_CTE + f"""
+SELECT n.run_id, {_QUOTE_FIELDS}, e.run_ms AS api_timestamp, n.dt AS ingestion_date
+FROM numbered n JOIN (SELECT DISTINCT run_id, run_ms FROM judged) e ON e.run_id = n.run_id
+"""
+
+MERGE_CURRENT_PRICES_SQL = """
+SELECT id, symbol, name, price_usd, market_cap, volume_24h, api_timestamp, ingestion_time AS updated_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY id
+    ORDER BY api_timestamp DESC, ingestion_time DESC, price_usd DESC NULLS LAST,
+             market_cap DESC NULLS LAST, volume_24h DESC NULLS LAST) AS rn
+  FROM price_snapshots
+  WHERE id IS NOT NULL AND price_usd IS NOT NULL AND api_timestamp IS NOT NULL
+) WHERE rn = 1
+"""
+
 __all__ = [
     "append_twice", "backfill_raw_zone", "describe_raw_zone", "fetch_and_land", "ingest_snapshot",
     "land_envelopes", "load_landed_runs", "merge_current_prices", "merge_in_time_order",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.casts import number_from_text
 from quotelake.functions.json import field_text, object_entries
 from quotelake.operators import pages as P
+from quotelake.plans.raw_reports import MEASURE_SQL
 from quotelake.schemas import MEASURE_FIELDS
 from quotelake.sources.folder import read_table
 
@@ -82,7 +83,7 @@ def encode_envelope_json(spark: SparkSession, folder: str) -> DataFrame:
 
 # Distinct page rows with their own fault, the run's cut (first bad or missing page
 # number) and whether the page is kept under the default cap of 4 pages.
-_JUDGED_PAGES = """
+JUDGED_PAGES_CTE = """
 WITH pages AS (SELECT DISTINCT * FROM api_pages), faults AS (
   SELECT *,
          CASE WHEN status IS NULL THEN 'transport_failure'
@@ -105,7 +106,7 @@ WITH pages AS (SELECT DISTINCT * FROM api_pages), faults AS (
 """
 
 # Every record of every kept page, in run order.
-_KEPT_RECORDS = _JUDGED_PAGES + """
+KEPT_RECORDS_CTE = JUDGED_PAGES_CTE + """
 , records AS (
   SELECT run_id, dt, page, unnest(json_extract(body, '$[*]')) AS record,
          unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos
@@ -115,23 +116,17 @@ _KEPT_RECORDS = _JUDGED_PAGES + """
 )
 """
 
-_MEASURE = r"""CASE WHEN json_type(record, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
-             OR (json_type(record, '$.{f}') = 'VARCHAR'
-                 AND regexp_full_match(json_extract_string(record, '$.{f}'),
-                                       '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'))
-           THEN TRY_CAST(trim(json_extract_string(record, '$.{f}')) AS DOUBLE) END"""
-
-PAGE_CUTOFF_SQL = _JUDGED_PAGES + """
+PAGE_CUTOFF_SQL = JUDGED_PAGES_CTE + """
 SELECT run_id, dt, page, record_count FROM judged WHERE kept
 """
 
-QUARANTINE_BAD_PAGES_SQL = _JUDGED_PAGES + """
+QUARANTINE_BAD_PAGES_SQL = JUDGED_PAGES_CTE + """
 SELECT run_id, dt, page, status,
        coalesce(fault, CASE WHEN cut IS NOT NULL AND page >= cut THEN 'after_bad_page' ELSE 'over_cap' END) AS reason
 FROM judged WHERE NOT kept
 """
 
-RUN_FETCH_SUMMARY_SQL = _JUDGED_PAGES + """
+RUN_FETCH_SUMMARY_SQL = JUDGED_PAGES_CTE + """
 SELECT run_id, max(dt) AS dt, CAST(max(pages_seen) AS INTEGER) AS pages_seen,
        CAST(max(cut) AS INTEGER) AS first_bad_page,
        CAST(count(*) FILTER (WHERE kept) AS INTEGER) AS pages_kept,
@@ -140,7 +135,7 @@ SELECT run_id, max(dt) AS dt, CAST(max(pages_seen) AS INTEGER) AS pages_seen,
 FROM judged GROUP BY run_id
 """
 
-PAGE_FAULT_SUMMARY_SQL = _JUDGED_PAGES + """
+PAGE_FAULT_SUMMARY_SQL = JUDGED_PAGES_CTE + """
 SELECT dt, outcome, count(*) AS page_count, count(DISTINCT run_id) AS run_count FROM (
   SELECT dt, run_id,
          CASE WHEN kept THEN 'kept'
@@ -163,20 +158,20 @@ SELECT run_id, page, CAST(pos AS INTEGER) AS pos, json_extract_string(record, '$
 FROM records
 """
 
-CONCAT_PAGES_SQL = _KEPT_RECORDS + """
+CONCAT_PAGES_SQL = KEPT_RECORDS_CTE + """
 SELECT run_id, dt, page, CAST(pos AS INTEGER) AS pos, seq, json_extract_string(record, '$.id') AS id
 FROM numbered
 """
 
-CAST_MEASURES_SQL = _KEPT_RECORDS + f"""
+CAST_MEASURES_SQL = KEPT_RECORDS_CTE + f"""
 SELECT run_id, seq,
-       {_MEASURE.format(f='current_price')} AS price_usd,
-       {_MEASURE.format(f='market_cap')} AS market_cap,
-       {_MEASURE.format(f='total_volume')} AS volume_24h
+       {MEASURE_SQL.format(f='current_price')} AS price_usd,
+       {MEASURE_SQL.format(f='market_cap')} AS market_cap,
+       {MEASURE_SQL.format(f='total_volume')} AS volume_24h
 FROM numbered
 """
 
-BUILD_ENVELOPE_SQL = _KEPT_RECORDS + """
+BUILD_ENVELOPE_SQL = KEPT_RECORDS_CTE + """
 , envelopes AS (
   SELECT DISTINCT run_id, dt, run_ms,
          CASE WHEN kept THEN CAST((page - 1) // 4 + 1 AS INTEGER) END AS envelope_no

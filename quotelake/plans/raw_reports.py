@@ -138,7 +138,7 @@ def record_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 # Every line with whether it is a JSON object, its data array (JSON, NULL unless an
 # array) and its timestamp as BIGINT milliseconds, fractions truncated toward zero.
-_PARSED_LINES = r"""
+PARSED_LINES_CTE = r"""
 WITH parsed AS (
   SELECT path, line_no, dt, value,
          coalesce(json_valid(value), false) AND (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT'
@@ -155,8 +155,14 @@ WITH parsed AS (
 )
 """
 
+def day_sql(text: str) -> str:
+    """SQL reading the year-month-day text ``text`` as a DATE, NULL when impossible."""
+    return (rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d{{1,2}}-\d{{1,2}}') "
+            rf"THEN CAST(try_strptime({text}, '%Y-%m-%d') AS DATE) END")
+
+
 # One row per element of every line's data array, with its 0-based place.
-_ELEMENTS = _PARSED_LINES + r""", elements AS (
+ELEMENTS_CTE = PARSED_LINES_CTE + r""", elements AS (
   SELECT path, line_no, dt, api_timestamp,
          unnest(json_extract(data, '$[*]')) AS record,
          unnest(range(CAST(json_array_length(data) AS BIGINT))) AS pos
@@ -165,36 +171,36 @@ _ELEMENTS = _PARSED_LINES + r""", elements AS (
 """
 
 # A measure field as DOUBLE: JSON numbers and number text, else NULL.
-_MEASURE = r"""CASE WHEN json_type(record, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+MEASURE_SQL = r"""CASE WHEN json_type(record, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
              OR (json_type(record, '$.{f}') = 'VARCHAR'
                  AND regexp_full_match(json_extract_string(record, '$.{f}'),
                                        '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'))
            THEN TRY_CAST(trim(json_extract_string(record, '$.{f}')) AS DOUBLE) END"""
 
-RAW_SCAN_SQL = _PARSED_LINES + """
+RAW_SCAN_SQL = PARSED_LINES_CTE + """
 SELECT path, line_no, dt, NOT is_object AS is_corrupt,
        CAST(json_array_length(data) AS INTEGER) AS data_size,
        api_timestamp
 FROM lines
 """
 
-EXPLODE_RECORDS_SQL = _ELEMENTS + """
+EXPLODE_RECORDS_SQL = ELEMENTS_CTE + """
 SELECT path, line_no, CAST(pos AS INTEGER) AS pos, json_extract_string(record, '$.id') AS id, api_timestamp
 FROM elements
 """
 
-PROJECT_FIELDS_SQL = _ELEMENTS + f"""
+PROJECT_FIELDS_SQL = ELEMENTS_CTE + f"""
 SELECT path, line_no, CAST(pos AS INTEGER) AS pos,
        json_extract_string(record, '$.id') AS id,
        json_extract_string(record, '$.symbol') AS symbol,
        json_extract_string(record, '$.name') AS name,
-       {_MEASURE.format(f='current_price')} AS price_usd,
-       {_MEASURE.format(f='market_cap')} AS market_cap,
-       {_MEASURE.format(f='total_volume')} AS volume_24h
+       {MEASURE_SQL.format(f='current_price')} AS price_usd,
+       {MEASURE_SQL.format(f='market_cap')} AS market_cap,
+       {MEASURE_SQL.format(f='total_volume')} AS volume_24h
 FROM elements
 """
 
-CAST_API_TIMESTAMP_SQL = _PARSED_LINES + """
+CAST_API_TIMESTAMP_SQL = PARSED_LINES_CTE + """
 SELECT path, line_no, api_timestamp FROM lines WHERE is_object
 """
 
@@ -206,7 +212,7 @@ SELECT dt,
 FROM raw_envelopes GROUP BY dt
 """
 
-QUARANTINE_CORRUPT_ENVELOPES_SQL = _PARSED_LINES + """
+QUARANTINE_CORRUPT_ENVELOPES_SQL = PARSED_LINES_CTE + """
 SELECT path, line_no, dt, reason, CAST(length(value) AS INTEGER) AS length FROM (
   SELECT *, CASE WHEN NOT coalesce(json_valid(value), false) THEN 'unparseable'
                  WHEN NOT is_object THEN 'not_object'
@@ -216,7 +222,7 @@ SELECT path, line_no, dt, reason, CAST(length(value) AS INTEGER) AS length FROM
 WHERE reason IS NOT NULL
 """
 
-RAW_ZONE_INVENTORY_SQL = _PARSED_LINES + """
+RAW_ZONE_INVENTORY_SQL = PARSED_LINES_CTE + """
 SELECT dt, count(DISTINCT path) AS files, count(*) AS lines,
        count(*) FILTER (WHERE NOT is_object) AS corrupt_lines,
        CAST(coalesce(sum(json_array_length(data)), 0) AS BIGINT) AS records,
@@ -224,7 +230,7 @@ SELECT dt, count(DISTINCT path) AS files, count(*) AS lines,
 FROM lines GROUP BY dt
 """
 
-LATEST_RAW_PER_DAY_SQL = _PARSED_LINES + """
+LATEST_RAW_PER_DAY_SQL = PARSED_LINES_CTE + """
 , files AS (
   SELECT dt, path, max(api_timestamp) AS api_timestamp,
          CAST(coalesce(sum(json_array_length(data)), 0) AS BIGINT) AS record_count
@@ -236,11 +242,11 @@ SELECT dt, path, api_timestamp, record_count FROM (
 WHERE rn = 1
 """
 
-WRITTEN_COUNT_SQL = _PARSED_LINES + """
+WRITTEN_COUNT_SQL = PARSED_LINES_CTE + """
 SELECT dt, CAST(coalesce(sum(json_array_length(data)), 0) AS BIGINT) AS written FROM lines GROUP BY dt
 """
 
-RECONCILE_RAW_AND_TABLE_SQL = _PARSED_LINES + r"""
+RECONCILE_RAW_AND_TABLE_SQL = PARSED_LINES_CTE + r"""
 , raw AS (
   SELECT CASE WHEN regexp_full_match(dt, '\d{4}-\d{1,2}-\d{1,2}')
               THEN CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) END AS ingestion_date,
@@ -257,7 +263,7 @@ SELECT ingestion_date, raw_records, table_rows, table_rows - raw_records AS diff
   FULL OUTER JOIN tab ON raw.ingestion_date = tab.ingestion_date)
 """
 
-RECORD_FIELD_INVENTORY_SQL = _ELEMENTS + """
+RECORD_FIELD_INVENTORY_SQL = ELEMENTS_CTE + """
 , page_records AS (
   SELECT unnest(json_extract(body, '$[*]')) AS record
   FROM (SELECT DISTINCT run_id, page, body FROM api_pages WHERE json_valid(body) AND json_type(body) = 'ARRAY')

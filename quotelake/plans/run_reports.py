@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.functions.casts import day_from_text, epoch_millis as to_epoch_millis
+from quotelake.plans.raw_reports import day_sql
 from quotelake.sources.folder import read_table
 
 
@@ -40,3 +41,27 @@ def argument_faults(runs: DataFrame) -> DataFrame:
 
 def run_argument_faults(spark: SparkSession, folder: str) -> DataFrame:
     return argument_faults(fetch_runs(spark, folder))
+
+
+# ---- the same checks as DuckDB SQL over a ``fetch_runs`` view ------------------------
+# Written independently of the DataFrame code above; the tests compare the two.
+
+EPOCH_MILLIS_SQL = """
+SELECT run_id, CAST(floor(epoch_us(triggered_at) / 1000) AS BIGINT) AS triggered_ms FROM fetch_runs
+"""
+
+RUN_ARGUMENT_FAULTS_SQL = f"""
+WITH r AS (
+  SELECT run_id, logical_date, raw_path,
+         CASE WHEN contains(raw_path, 'dt=') THEN regexp_extract(raw_path, 'dt=([^/]*)', 1) END AS folder_dt
+  FROM fetch_runs
+), judged AS (
+  SELECT run_id, logical_date, folder_dt,
+         CASE WHEN {day_sql('logical_date')} IS NULL THEN 'bad_date'
+              WHEN raw_path IS NOT NULL
+                   AND ({day_sql('folder_dt')} IS NULL OR {day_sql('folder_dt')} <> {day_sql('logical_date')})
+              THEN 'folder_mismatch' END AS fault
+  FROM r
+)
+SELECT run_id, logical_date, folder_dt, fault FROM judged WHERE fault IS NOT NULL
+"""
