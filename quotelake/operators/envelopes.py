@@ -43,9 +43,19 @@ def envelope_summary(lines: DataFrame, keep: list[str]) -> DataFrame:
 def explode_records(lines: DataFrame, keep: list[str]) -> DataFrame:
     """One row per element of ``data`` with ``pos``, the element as ``record`` and the
     line's ``api_timestamp``. Empty, NULL or non-array data gives no rows; a JSON null
-    element gives a row."""
-    p = parse_lines(lines).where(F.col("is_object"))
-    return p.select(*keep, F.posexplode("data").alias("pos", "record"), "api_timestamp")
+    element gives a row.
+
+    Each line is parsed exactly once. There is no filter on the line: a line that is
+    not an object has no ``data`` array and so yields nothing. The array is read inside
+    the generator, because a generator over a plain column lets the optimizer infer a
+    non-empty filter on it, and pushing that filter below the parse would parse every
+    line again.
+    """
+    doc = lines.select(*keep, parse_json(F.col("value")).alias("doc"))
+    stamped = doc.select(*keep, "doc",
+                         epoch_ms_from_text(field_text(F.col("doc"), "timestamp")).alias("api_timestamp"))
+    return stamped.select(*keep, F.posexplode(array_elements(F.col("doc"), "$.data")).alias("pos", "record"),
+                          "api_timestamp")
 
 
 def project_fields(records: DataFrame, keep: list[str], record_col: str = "record") -> DataFrame:

@@ -62,10 +62,15 @@ def ingest_snapshot(spark: SparkSession, lines: DataFrame, table: str, day: str,
 def backfill(spark: SparkSession, lines: DataFrame, table: str,
              at: datetime.datetime | None = None) -> DataFrame:
     """Load every line under its own folder date in one job; returns rows written per
-    ingestion_date."""
+    ingestion_date.
+
+    Rows are rebalanced by ingestion_date before the partitioned write, so each date
+    gets a few large files instead of one per input task; adaptive execution splits a
+    date holding a large share of the rows over several writers instead of one.
+    """
     at = at or now_utc()
     rows = quote_rows(lines, F.col("dt"), at)
-    tables.append_rows(spark, rows.repartition("ingestion_date"), table)
+    tables.append_rows(spark, rows.hint("rebalance", "ingestion_date"), table)
     return tables.rows_written_per_date(spark, table, at)
 
 

@@ -14,10 +14,12 @@ def land_lines(lines: DataFrame, root: str, day_col: str = "dt", value_col: str
 
     A day that should become empty must still carry a line (an envelope with
     ``data: []``), because a dynamic overwrite with no rows for a day keeps it.
+    Lines are rebalanced by day so each day gets few files, while adaptive execution
+    still splits a day holding a large share of the lines over several tasks.
     """
     out = lines.select(F.col(value_col).alias("value"),
                        F.date_format(F.col(day_col), "yyyy-MM-dd").alias("dt"))
-    (out.repartition("dt").write.mode("overwrite")
+    (out.hint("rebalance", "dt").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt").text(root))
 
