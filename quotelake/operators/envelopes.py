@@ -29,6 +29,18 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
+def keep_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose boolean column ``flag`` is true, tested after ``df`` computes it.
+
+    A ``where`` on a column computed from parsed JSON is pushed below the projection
+    that parses, so each value would be parsed once for the test and again for the
+    output. A generator over an expression stays above that projection, so here each
+    value is parsed once.
+    """
+    kept = df.select("*", F.explode(F.when(F.col(flag), F.array(F.lit(True)))).alias("__kept"))
+    return kept.drop("__kept")
+
+
 def envelope_summary(lines: DataFrame, keep: list[str]) -> DataFrame:
     """One row per line: ``keep`` columns, ``is_corrupt``, ``data_size``, ``api_timestamp``."""
     p = parse_lines(lines)
@@ -104,8 +116,8 @@ def quarantine_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
         .when(F.col("data").isNull(), "no_data")
         .when(F.size("data") == 0, "empty_data")
     )
-    return (p.select(*keep, reason.alias("reason"), F.length("value").alias("length"))
-            .where(F.col("reason").isNotNull()))
+    judged = p.select(*keep, reason.alias("reason"), F.length("value").alias("length"))
+    return keep_where(judged.withColumn("__bad", F.col("reason").isNotNull()), "__bad").drop("__bad")
 
 
 def unparseable_measures(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -128,5 +140,5 @@ def unparseable_measures(lines: DataFrame, keep: list[str]) -> DataFrame:
                     F.when(kind == "STRING", text).otherwise(F.to_json(F.col("f.v"))).alias("raw_value")))
 
 
-__all__ = ["envelope_summary", "explode_records", "field_text", "parse_lines", "project_fields",
+__all__ = ["envelope_summary", "explode_records", "field_text", "keep_where", "parse_lines", "project_fields",
            "quarantine_lines", "quote_rows", "stamp", "unparseable_measures"]

@@ -44,7 +44,7 @@ def project_fields(spark: SparkSession, folder: str) -> DataFrame:
 def cast_api_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """The timestamp of every line that is a JSON object, as BIGINT milliseconds."""
     p = E.parse_lines(raw_lines(spark, folder))
-    return p.where("is_object").select("path", "line_no", "api_timestamp")
+    return E.keep_where(p, "is_object").select("path", "line_no", "api_timestamp")
 
 
 def stamp_ingestion_date(spark: SparkSession, folder: str) -> DataFrame:
