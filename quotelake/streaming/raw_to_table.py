@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.operators.envelopes import quote_rows
-from quotelake.plans.loading import now_utc
+from quotelake.plans.loading import now_utc, path_exists
 from quotelake.schemas import PRICE_COLUMNS
 from quotelake.sources import table as tables
 
@@ -35,12 +35,10 @@ class BatchLoader:
         self.table, self.ledger = table, ledger.rstrip("/")
 
     def _instant(self, spark: SparkSession, batch_id: int) -> datetime.datetime | None:
-        try:
-            got = spark.read.parquet(f"{self.ledger}/batch={batch_id}").first()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        entry = f"{self.ledger}/batch={batch_id}"
+        if not path_exists(spark, f"{entry}/_SUCCESS"):
+            return None
+        got = spark.read.parquet(entry).first()
         return None if got is None else got["at"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
