@@ -48,3 +48,19 @@ def test_encoded_envelopes_hold_the_kept_records_unchanged(spark, page_folder):
         assert doc["timestamp"] == row["timestamp"]
         assert doc["data"] == want.get(key, [])
         assert row["record_count"] == len(doc["data"])
+
+
+def test_many_copies_of_one_page_change_nothing(spark, tmp_path):
+    """One page row repeated thousands of times (a hot group of copies) gives the same
+    cut, summaries and envelopes as the table without the extra copies."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    pages = spark.read.parquet(os.path.join(folder, "api_pages.parquet"))
+    hot = pages.orderBy("run_id", "page").limit(1)
+    copied = pages.unionByName(hot.crossJoin(spark.range(5000)).drop("id"))
+    copied.write.parquet(str(tmp_path / "api_pages.parquet"))
+    hot_folder = str(tmp_path)
+    assert spark.read.parquet(os.path.join(hot_folder, "api_pages.parquet")).count() == pages.count() + 5000
+    for report in (P.page_cutoff, P.run_fetch_summary, P.build_envelope, P.concat_pages):
+        want = sorted(tuple(r) for r in report(spark, folder).collect())
+        got = sorted(tuple(r) for r in report(spark, hot_folder).collect())
+        assert got == want, report.__name__
