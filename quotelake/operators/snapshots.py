@@ -213,3 +213,39 @@ def approx_distinct_coins_per_day(prices: DataFrame, rsd: float = 0.01) -> DataF
     """HyperLogLog estimate of distinct ids per day (relative standard error ``rsd``)."""
     return (prices.where(F.col(_DAY).isNotNull()).groupBy(_DAY)
             .agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_coins")))
+
+
+def daily_vwap(prices: DataFrame) -> DataFrame:
+    """Per coin and ingestion date, the mean price weighted by 24-hour volume, over rows
+    with a price and a positive volume, with the number of such rows and their volume."""
+    rows = prices.where(F.col("id").isNotNull() & F.col(_DAY).isNotNull() & F.col("price_usd").isNotNull()
+                        & F.col("volume_24h").isNotNull() & (F.col("volume_24h") > 0))
+    g = rows.groupBy("id", _DAY).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.sum("volume_24h").alias("total_volume"),
+        F.sum(F.col("price_usd") * F.col("volume_24h")).alias("__weighted"))
+    return g.select("id", _DAY, "snapshots", "total_volume",
+                    (F.col("__weighted") / F.col("total_volume")).alias("vwap"))
+
+
+def stale_prices(prices: DataFrame, min_points: int = 3) -> DataFrame:
+    """Runs of at least ``min_points`` consecutive fetch instants of a coin with the same
+    price: a coin whose quote stops moving while its instants advance.
+
+    A coin's price at an instant is the greatest price of its rows at that instant, as
+    in the load-to-load price change; repeated loads of one instant count once. Each
+    coin's points are one per instant, so the window per coin never holds raw rows.
+    """
+    points = (prices.where(F.col("id").isNotNull() & F.col("api_timestamp").isNotNull()
+                           & F.col("price_usd").isNotNull())
+              .groupBy("id", "api_timestamp").agg(F.max("price_usd").alias("price_usd")))
+    w = Window.partitionBy("id").orderBy("api_timestamp")
+    starts = F.when(F.lag("price_usd").over(w) == F.col("price_usd"), 0).otherwise(1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = points.withColumn("__starts", starts).withColumn("__run", F.sum("__starts").over(upto))
+    g = runs.groupBy("id", "__run").agg(
+        F.min("price_usd").alias("price_usd"),
+        F.min("api_timestamp").alias("first_api_timestamp"),
+        F.max("api_timestamp").alias("last_api_timestamp"),
+        F.count(F.lit(1)).alias("points"))
+    return g.where(F.col("points") >= min_points).drop("__run")

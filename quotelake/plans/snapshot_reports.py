@@ -93,6 +93,14 @@ def top_market_cap_per_day(spark, folder, k: int = 10):
     return S.top_market_cap_per_day(prices(spark, folder), k)
 
 
+
+def daily_vwap(spark, folder):
+    return S.daily_vwap(prices(spark, folder))
+
+
+def stale_prices(spark, folder, min_points: int = 3):
+    return S.stale_prices(prices(spark, folder), min_points)
+
 # ---- the same reports as DuckDB SQL over a ``price_snapshots`` view -----------------
 # Written independently of the DataFrame code above; the tests compare the two.
 
@@ -255,3 +263,29 @@ SELECT ingestion_date, rank, id, market_cap FROM (
         GROUP BY ingestion_date, id))
 WHERE rank <= 10
 """
+
+DAILY_VWAP_SQL = """
+SELECT id, ingestion_date, count(*) AS snapshots, sum(volume_24h) AS total_volume,
+       sum(price_usd * volume_24h) / sum(volume_24h) AS vwap
+FROM price_snapshots
+WHERE id IS NOT NULL AND ingestion_date IS NOT NULL AND price_usd IS NOT NULL AND volume_24h > 0
+GROUP BY id, ingestion_date
+"""
+
+STALE_PRICES_SQL = """
+WITH points AS (
+  SELECT id, api_timestamp, max(price_usd) AS price_usd FROM price_snapshots
+  WHERE id IS NOT NULL AND api_timestamp IS NOT NULL AND price_usd IS NOT NULL
+  GROUP BY id, api_timestamp
+), flagged AS (
+  SELECT *, CASE WHEN lag(price_usd) OVER (PARTITION BY id ORDER BY api_timestamp) = price_usd
+                 THEN 0 ELSE 1 END AS starts
+  FROM points
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY api_timestamp ROWS UNBOUNDED PRECEDING) AS run_no
+  FROM flagged
+)
+SELECT id, min(price_usd) AS price_usd, min(api_timestamp) AS first_api_timestamp,
+       max(api_timestamp) AS last_api_timestamp, count(*) AS points
+FROM numbered GROUP BY id, run_no HAVING count(*) >= 3
+"""

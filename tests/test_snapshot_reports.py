@@ -23,6 +23,8 @@ CASES = [
     (R.dedup_snapshots, R.DEDUP_SNAPSHOTS_SQL),
     (R.market_totals_per_load, R.MARKET_TOTALS_PER_LOAD_SQL),
     (R.top_market_cap_per_day, R.TOP_MARKET_CAP_PER_DAY_SQL),
+    (R.daily_vwap, R.DAILY_VWAP_SQL),
+    (R.stale_prices, R.STALE_PRICES_SQL),
 ]
 
 
@@ -53,3 +55,20 @@ def test_coin_directory_keys_fold_case_space_and_unicode_form(spark):
     assert out["a"]["name_key"] == out["b"]["name_key"] == "café coin"
     assert out["a"]["symbol_key"] == out["b"]["symbol_key"] == "abc"
     assert out["c"]["name_key"] is None and out["c"]["symbol_key"] is None
+
+
+def test_stale_prices_on_hand_made_points(spark):
+    """Made-up quotes: coin a holds 2.0 over three instants (one loaded twice, one with
+    a NULL price row beside it), moves to 3.0, then returns to 2.0 for two instants."""
+    import datetime
+    t = datetime.datetime(2024, 1, 1)
+    rows = [("a", 2.0, 1), ("a", 2.0, 2), ("a", 2.0, 2), ("a", None, 3), ("a", 2.0, 3),
+            ("a", 3.0, 4), ("a", 2.0, 5), ("a", 2.0, 6), ("b", 1.0, 1), (None, 1.0, 2)]
+    df = spark.createDataFrame(
+        [(i, i, i, p, None, None, ts, t, datetime.date(2024, 1, 1)) for i, p, ts in rows],
+        "id string, symbol string, name string, price_usd double, market_cap double, volume_24h double, "
+        "api_timestamp bigint, ingestion_time timestamp, ingestion_date date")
+    from quotelake.operators.snapshots import stale_prices
+    got = [tuple(r) for r in stale_prices(df).collect()]
+    assert got == [("a", 2.0, 1, 3, 3)]
+    assert sorted(tuple(r) for r in stale_prices(df, 2).collect()) == [("a", 2.0, 1, 3, 3), ("a", 2.0, 5, 6, 2)]
