@@ -226,8 +226,8 @@ class PendingLoads:
             mine = pending.where(F.col("chunk") == chunk)
             at = self._intent(chunk)
             rows_path = f"{self.root}/rows/chunk={chunk}"
-            if at is not None and not self.spark.table(self.table).where(
-                    F.col("ingestion_time") == F.lit(at)).isEmpty():
+            if (at is not None and path_exists(self.spark, f"{rows_path}/_SUCCESS")
+                    and tables.holds_load(self.spark, self.table, at, self.spark.read.parquet(rows_path))):
                 self._complete(chunk, mine)
                 continue
             if at is None:

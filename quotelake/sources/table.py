@@ -93,6 +93,23 @@ def scan_dates(prices: DataFrame, start: datetime.date | str | None = None,
     return prices if cond is None else prices.where(cond)
 
 
+def holds_load(spark: SparkSession, table: str, at: datetime.datetime, days: DataFrame) -> bool:
+    """Whether ``table`` already holds rows stamped ``at`` in the partitions named by the
+    ``ingestion_date`` column of ``days`` (NULL names the NULL partition).
+
+    Used to tell whether an append that was cut off had committed. Only the named
+    partitions are read; a write touches few days, so the check stays small however
+    large the table grows.
+    """
+    named = [r[0] for r in days.select(PARTITION_COLUMN).distinct().collect()]
+    dates = [d for d in named if d is not None]
+    day = F.col(PARTITION_COLUMN)
+    where = day.isin(dates) if dates else F.lit(False)
+    if len(dates) < len(named):
+        where = where | day.isNull()
+    return not spark.table(table).where(where & (F.col("ingestion_time") == F.lit(at))).isEmpty()
+
+
 def rows_written_per_date(spark: SparkSession, table: str, at: datetime.datetime) -> DataFrame:
     """Rows per ingestion_date that the load stamped ``at`` wrote."""
     return (spark.table(table).where(F.col("ingestion_time") == F.lit(at))
@@ -100,6 +117,6 @@ def rows_written_per_date(spark: SparkSession, table: str, at: datetime.datetime
 
 
 __all__ = [
-    "PRICE_COLUMNS", "WriteReport", "append_rows", "ensure_namespace", "ensure_table",
+    "PRICE_COLUMNS", "WriteReport", "append_rows", "ensure_namespace", "ensure_table", "holds_load",
     "replace_partition", "rows_written_per_date", "scan_dates", "table_columns",
 ]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions.casts import day_from_text
 from quotelake.operators.envelopes import quote_rows
 from quotelake.plans.loading import now_utc, path_exists
 from quotelake.schemas import PRICE_COLUMNS
@@ -44,7 +45,8 @@ class BatchLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         at = self._instant(spark, batch_id)
-        if at is not None and not spark.table(self.table).where(F.col("ingestion_time") == F.lit(at)).isEmpty():
+        if at is not None and tables.holds_load(
+                spark, self.table, at, batch.select(day_from_text(F.col("dt")).alias("ingestion_date"))):
             return
         if at is None:
             at = now_utc()
