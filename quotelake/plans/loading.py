@@ -213,8 +213,10 @@ class PendingLoads:
         return None if got is None else got["at"]
 
     def _complete(self, chunk: int, run_ids: DataFrame) -> None:
+        """Record ``run_ids`` as completed. Records are only ever added: a restart that
+        finds a chunk with nothing left pending records nothing and keeps earlier ones."""
         (run_ids.select("run_id").distinct().withColumn("chunk", F.lit(chunk))
-         .write.mode("overwrite").parquet(f"{self.root}/completed/chunk={chunk}"))
+         .write.mode("append").parquet(f"{self.root}/completed/chunk={chunk}"))
 
     def run(self, runs: DataFrame, lines: DataFrame, stop_after: int | None = None) -> DataFrame:
         """Load every pending run; returns all rows this job appended, with run_id.
