@@ -83,3 +83,26 @@ def test_given_load_instant_is_used(spark, job_folder):
     assert got["stamped"] == got["row_count"] and got["instants"] == (1 if got["row_count"] else 0)
     rows = J.backfill_raw_zone(spark, job_folder, at)
     assert {r[0] for r in rows.select("ingestion_time").distinct().collect()} <= {at}
+
+
+def test_hot_day_is_written_by_several_tasks(spark):
+    """Every raw line filed under one day: the backfill still spreads that day over
+    several writers (files), and every row arrives once."""
+    from quotelake.plans import loading
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    lines = spark.read.parquet(os.path.join(folder, "raw_envelopes.parquet"))
+    # Many input tasks, as a large raw zone has; a skewed partition is split along them.
+    hot = lines.crossJoin(spark.range(4)).drop("id").withColumn("dt", F.lit("2024-06-14")).repartition(16)
+    _, base = duck(folder, "SELECT count(*) FROM (" + J.BACKFILL_RAW_ZONE_SQL + ")")
+    table = loading.new_price_table(spark)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "256k")
+    try:
+        loading.backfill(spark, hot, table)
+    finally:
+        spark.conf.set(key, old)
+    day = spark.table(table).where(F.col("ingestion_date") == F.lit("2024-06-14").cast("date"))
+    assert day.count() == spark.table(table).count() == 4 * base[0][0]
+    files = day.select(F.input_file_name()).distinct().count()
+    assert files > 1
