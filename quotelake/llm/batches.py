@@ -31,5 +31,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and a lost executor costs no recomputation of what came before."""
     spark: SparkSession = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

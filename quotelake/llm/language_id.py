@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.batches import bounded
+from quotelake.llm.labelled import held_out
 from quotelake.llm.words import hashed_words, mix
 from quotelake.sources.folder import read_table
 
@@ -189,11 +190,6 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     return docs.withColumn("_letters", has_letter).mapInArrow(score, schema)
 
 
-def held_out(parts: int, part: int):
-    """Whether a document is set aside for testing, by the checksum of its doc_id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
-
-
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
