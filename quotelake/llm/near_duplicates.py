@@ -12,7 +12,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.batches import bounded, stored
@@ -26,6 +26,8 @@ SIMILARITY = 0.8
 #: a sketch with probability 0.004.
 SKETCHES = 48
 PICKS = 8
+#: Size of the filter that finds the texts of candidates.
+FILTER_BITS = 1 << 26
 _FACTORS = np.random.default_rng(48).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -93,18 +95,35 @@ def _sketched(docs: DataFrame) -> DataFrame:
         describe, "doc_id long, words binary, sketches array<long>")
 
 
-def _shingled(docs: DataFrame) -> DataFrame:
-    """(doc_id, shingles): labelled shingles as 32-bit numbers, to compare texts by."""
+def _filter_bit(doc_id) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+
+def _shingled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, shingles): labelled shingles as 32-bit numbers, to compare texts by.
+
+    A bit filter of fixed size over the wanted ids picks documents where they are read, so
+    no text is shuffled. It lets a few others through, which find no partner later."""
+    bit = _filter_bit("doc_id") + 1
+    parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in parts:
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def cut(batches):
         for batch in bounded(batches):
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([
                     (labelled_shingles(t) >> np.uint64(32)).astype("<u4").tobytes()
                     for t in hashed_words(batch.column("text"), lower=True)], pa.binary())],
                 ["doc_id", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, shingles binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").withColumn("bit", _filter_bit("doc_id")).mapInArrow(
+        cut, "doc_id long, shingles binary")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -154,8 +173,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     described = stored(_sketched(docs), "sketches")
     originals = stored(described.groupBy("words").agg(F.min("doc_id").alias("original")), "originals")
     sketches = (described.join(originals, "words").where(F.col("doc_id") == F.col("original"))
-                .select("doc_id", F.explode("sketches").alias("sketch")).distinct())
-    sketches = stored(sketches, "sketch-members")
+                .select("doc_id", "sketches"))
+    sketches = stored(sketches, "original-sketches").select("doc_id", F.explode("sketches").alias("sketch"))
     ends = stored(sketches.groupBy("sketch").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                   .where("low < high"), "sketch-ends")
     pairs = sketches.join(ends, "sketch").select(F.explode(F.array(
@@ -163,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
         F.struct(F.col("high").alias("a"), F.col("doc_id").alias("b")))).alias("p")).select("p.a", "p.b")
     pairs = stored(pairs.where("a != b").distinct(), "candidate-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(_shingled(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = stored(_shingled(docs, wanted).dropDuplicates(["doc_id"]), "candidate-texts")
     groups = components(_verified(pairs, texts, least)).withColumnRenamed("doc_id", "original")
     return (described.select("doc_id", "words").join(originals, "words")
             .join(groups, "original", "left")
