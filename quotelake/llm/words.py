@@ -14,6 +14,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 NOT_BLANK = np.array([b not in b" \t\n\x0b\x0c\r" for b in range(256)])
 ALPHANUMERIC = np.array([b >= 128 or chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" for b in range(256)])
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+#: Letters hashed at once; every one takes some 40 bytes while its word is hashed.
+BLOCK = 1 << 18
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -65,8 +67,12 @@ def hashed_words(column: pa.Array, kind: np.ndarray = NOT_BLANK, lower: bool = F
     lengths = np.diff(starts, append=len(letters))
     power = np.full(lengths.max(), _BASE)
     power = np.cumprod(power, dtype=np.uint64)
-    place = np.arange(len(letters)) - np.repeat(starts, lengths)
-    sums = np.add.reduceat(_BYTE_VALUE[letters] * power[place], starts)
+    sums = np.zeros(len(starts), np.uint64)
+    blocks = np.flatnonzero(np.diff(starts // BLOCK, prepend=-1)).tolist()
+    for a, b in zip(blocks, [*blocks[1:], len(starts)]):
+        low, high = starts[a], starts[b - 1] + lengths[b - 1]
+        place = np.arange(low, high) - np.repeat(starts[a:b], lengths[a:b])
+        sums[a:b] = np.add.reduceat(_BYTE_VALUE[letters[low:high]] * power[place], starts[a:b] - low)
     return Words(mix(sums), np.searchsorted(np.flatnonzero(first), ends), letters, starts, lengths)
 
 
