@@ -12,7 +12,7 @@ NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # The same without an exponent, where the integer part can be cut out as text.
 PLAIN_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 # A year-month-day date with a four-digit year and one- or two-digit month and day.
-DAY_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}$"
+DAY_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 
 MS_PER_DAY = 86_400_000
 EPOCH_NTZ = datetime.datetime(1970, 1, 1)
@@ -58,5 +58,7 @@ def epoch_millis(instant: Column, is_ntz: bool = False) -> Column:
 
 
 def utc_date_from_millis(ms: Column) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch milliseconds, independent of the session time zone; NULL
+    outside the years 1 to 9999, as for nanoseconds taken for milliseconds."""
+    days = F.floor(ms / F.lit(MS_PER_DAY))
+    return F.date_from_unix_date(F.when(days.between(-719_162, 2_932_896), days).cast("int"))

@@ -1,17 +1,43 @@
 """JSON access through Spark's VARIANT type.
 
-Every JSON text is parsed once with ``try_parse_json``; fields are then read from the
-binary variant without parsing again. Text that is not JSON gives NULL instead of an
-error, which is how corrupt lines and truncated page bodies are recognised.
+Every JSON text is parsed once; fields are then read from the binary variant without
+parsing again. Text that is not exactly one JSON value gives NULL instead of an error,
+which is how corrupt lines and truncated page bodies are recognised. Spark's parsers
+ignore what follows the first value, so texts are parsed as the first of two elements of an
+array: anything more, or a bracket too many, changes the number of elements.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key; the last value counts. Spark has this as a session
+    setting only, and without it one repeated key makes a whole text NULL."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _with_end(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(",{}]"))
+
+
+def _first_of_two(elements: Column) -> Column:
+    exact = F.filter(F.array(elements), lambda e: F.array_size(e) == 2)
+    return F.get(F.get(exact, F.lit(0)), F.lit(0))
+
+
 def parse_json(text: Column) -> Column:
-    """VARIANT of ``text``; NULL for NULL or text that is not JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``; NULL for NULL or text that is not one JSON value."""
+    return _first_of_two(F.try_variant_get(F.try_parse_json(_with_end(text)), "$", "array<variant>"))
+
+
+def parse_envelope(text: Column) -> Column:
+    """STRUCT<data: ARRAY<VARIANT>, timestamp: VARIANT> of a JSON object; NULL for other text.
+
+    ``data`` is NULL when missing or not an array. Every record is a VARIANT of its own, so
+    the size limit of a VARIANT holds for records and not for the whole line."""
+    return _first_of_two(F.from_json(
+        _with_end(text), "array<struct<data:array<variant>,timestamp:variant>>", {"allowSingleQuotes": "false"}))
 
 
 def array_elements(doc: Column, path: str = "$") -> Column:

@@ -1,7 +1,7 @@
 """From raw envelope lines to typed quote rows.
 
 A raw line is ``{"data": [record, ...], "timestamp": epoch_ms}``. Each line is parsed
-once into a VARIANT; records are exploded with their position and the line's stamp,
+once, into one VARIANT for each record; records are exploded with their position and the line's stamp,
 and the six table fields are read with lenient casts. Everything stays in one
 narrow stage: no shuffle and no Python.
 """
@@ -12,23 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.casts import NUMBER_TEXT, day_from_text, epoch_ms_from_text, number_from_text
-from quotelake.functions.json import array_elements, field_text, is_json_object, parse_json
+from quotelake.functions.json import accept_repeated_keys, field_text, parse_envelope, parse_json
 from quotelake.schemas import MEASURE_FIELDS, PRICE_COLUMNS, TEXT_FIELDS
 
 
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``doc`` (VARIANT, NULL when the line is not JSON), ``is_object``, ``data``
-    (ARRAY<VARIANT>, NULL when missing or not an array) and ``api_timestamp``."""
-    doc = parse_json(F.col(value_col))
-    parsed = lines.withColumn("doc", doc)
+    """Add ``is_object`` (the line is one JSON object), ``data`` (ARRAY<VARIANT>, NULL when
+    missing or not an array) and ``api_timestamp``."""
+    accept_repeated_keys(lines.sparkSession)
+    parsed = lines.withColumn("doc", parse_envelope(F.col(value_col)))
     return parsed.select(
-        "*",
-        is_json_object(F.col("doc")).alias("is_object"),
-        array_elements(F.col("doc"), "$.data").alias("data"),
-        epoch_ms_from_text(field_text(F.col("doc"), "timestamp")).alias("api_timestamp"),
+        *lines.columns,
+        F.col("doc").isNotNull().alias("is_object"),
+        F.col("doc.data").alias("data"),
+        _stamp_of(F.col("doc")).alias("api_timestamp"),
     )
 
 
+def _stamp_of(envelope: Column) -> Column:
+    return epoch_ms_from_text(F.try_variant_get(envelope["timestamp"], "$", "string"))
+
+
 def keep_where(df: DataFrame, flag: str) -> DataFrame:
     """Rows whose boolean column ``flag`` is true, tested after ``df`` computes it.
 
@@ -47,7 +51,7 @@ def envelope_summary(lines: DataFrame, keep: list[str]) -> DataFrame:
     return p.select(
         *keep,
         (~F.col("is_object")).alias("is_corrupt"),
-        F.when(F.col("is_object"), F.size("data")).alias("data_size"),
+        F.when(F.col("is_object"), F.array_size("data")).alias("data_size"),
         F.when(F.col("is_object"), F.col("api_timestamp")).alias("api_timestamp"),
     )
 
@@ -58,16 +62,16 @@ def explode_records(lines: DataFrame, keep: list[str]) -> DataFrame:
     element gives a row.
 
     Each line is parsed exactly once. There is no filter on the line: a line that is
-    not an object has no ``data`` array and so yields nothing. The array is read inside
-    the generator, because a generator over a plain column lets the optimizer infer a
+    not an object has no ``data`` array and so yields nothing. The generator reads the
+    array through a condition, because a generator over a plain column lets the optimizer infer a
     non-empty filter on it, and pushing that filter below the parse would parse every
     line again.
     """
-    doc = lines.select(*keep, parse_json(F.col("value")).alias("doc"))
-    stamped = doc.select(*keep, "doc",
-                         epoch_ms_from_text(field_text(F.col("doc"), "timestamp")).alias("api_timestamp"))
-    return stamped.select(*keep, F.posexplode(array_elements(F.col("doc"), "$.data")).alias("pos", "record"),
-                          "api_timestamp")
+    accept_repeated_keys(lines.sparkSession)
+    doc = lines.select(*keep, parse_envelope(F.col("value")).alias("doc"))
+    stamped = doc.select(*keep, "doc", _stamp_of(F.col("doc")).alias("api_timestamp"))
+    data = F.when(F.col("doc").isNotNull(), F.col("doc.data"))
+    return stamped.select(*keep, F.posexplode(data).alias("pos", "record"), "api_timestamp")
 
 
 def project_fields(records: DataFrame, keep: list[str], record_col: str = "record") -> DataFrame:
@@ -111,8 +115,7 @@ def quarantine_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     """
     p = parse_lines(lines)
     reason = (
-        F.when(F.col("doc").isNull(), "unparseable")
-        .when(~F.col("is_object"), "not_object")
+        F.when(~F.col("is_object"), F.when(parse_json(F.col("value")).isNull(), "unparseable").otherwise("not_object"))
         .when(F.col("data").isNull(), "no_data")
         .when(F.size("data") == 0, "empty_data")
     )

@@ -179,7 +179,8 @@ def backfilled_loads(prices: DataFrame) -> DataFrame:
 def ingestion_lag_stats(prices: DataFrame) -> DataFrame:
     loads = (prices.where(F.col(_DAY).isNotNull() & F.col("api_timestamp").isNotNull())
              .select(*LOAD_KEY).distinct())
-    lag = (F.unix_micros("ingestion_time") - F.col("api_timestamp") * 1000) / F.lit(1e6)
+    # As doubles, which are exact for real instants and don't overflow for absurd ones.
+    lag = (F.unix_micros("ingestion_time").cast("double") - F.col("api_timestamp").cast("double") * 1000) / F.lit(1e6)
     return loads.withColumn("lag", lag).groupBy(_DAY).agg(
         F.count(F.lit(1)).alias("load_count"),
         F.min("lag").alias("min_lag_s"),

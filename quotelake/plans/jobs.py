@@ -32,7 +32,7 @@ def ingest_snapshot(spark: SparkSession, folder: str, day_folder: str = DEFAULT_
     (default: the folder value); returns the table's rows."""
     lines = read_table(spark, folder, "raw_envelopes").where(F.col("dt") == F.lit(day_folder))
     table = f"{unique_name('quotes')}.price_snapshots"
-    L.ingest_snapshot(spark, lines, table, date_text or day_folder, at,
+    L.ingest_snapshot(spark, lines, table, day_folder if date_text is None else date_text, at,
                       namespace_location=scratch_path(spark, "namespace"))
     return spark.table(table)
 
@@ -156,13 +156,14 @@ def merge_in_time_order(spark: SparkSession, prices: DataFrame, current: L.Curre
                                      [i / batches for i in range(1, batches)]).alias("q"))
             .first()["q"]) if batches > 1 else []
     edges = [None] + sorted(set(cuts or [])) + [None]
-    micros = F.unix_micros("ingestion_time")
+    # Compared with timestamp literals, so that the bounds reach the scan.
+    instant = F.col("ingestion_time")
     for lo, hi in zip(edges, edges[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (micros > F.lit(lo))
+            cond = cond & (instant > F.timestamp_micros(F.lit(lo)))
         if hi is not None:
-            cond = cond & (micros <= F.lit(hi))
+            cond = cond & (instant <= F.timestamp_micros(F.lit(hi)))
         current.merge(prices.where(cond))
     return current.read()
 

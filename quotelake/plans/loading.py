@@ -62,15 +62,9 @@ def ingest_snapshot(spark: SparkSession, lines: DataFrame, table: str, day: str,
 def backfill(spark: SparkSession, lines: DataFrame, table: str,
              at: datetime.datetime | None = None) -> DataFrame:
     """Load every line under its own folder date in one job; returns rows written per
-    ingestion_date.
-
-    Rows are rebalanced by ingestion_date before the partitioned write, so each date
-    gets a few large files instead of one per input task; adaptive execution splits a
-    date holding a large share of the rows over several writers instead of one.
-    """
+    ingestion_date."""
     at = at or now_utc()
-    rows = quote_rows(lines, F.col("dt"), at)
-    tables.append_rows(spark, rows.hint("rebalance", "ingestion_date"), table)
+    tables.append_rows(spark, quote_rows(lines, F.col("dt"), at), table)
     return tables.rows_written_per_date(spark, table, at)
 
 
@@ -142,21 +136,21 @@ def upsert_current(current: DataFrame | None, loads: DataFrame) -> DataFrame:
 
 
 class CurrentPrices:
-    """A current-price table kept as versions in one folder; each merge writes the next
-    version and points the catalog table at it, so readers never see a half merge."""
+    """A current-price table kept as versions in one folder; each merge writes a new version
+    and points the catalog table at it, so readers never see a half merge. The catalog alone
+    knows the current version, so the table can be opened again later."""
 
     def __init__(self, spark: SparkSession, table: str, root: str):
-        self.spark, self.table, self.root, self.version = spark, table, root, 0
+        self.spark, self.table, self.root = spark, table, root
 
     def read(self) -> DataFrame | None:
-        return None if self.version == 0 else self.spark.table(self.table)
+        return self.spark.table(self.table) if self.spark.catalog.tableExists(self.table) else None
 
     def merge(self, loads: DataFrame) -> None:
-        merged = upsert_current(self.read(), loads)
-        self.version += 1
-        path = f"{self.root}/v={self.version:06d}"
-        merged.write.parquet(path)
-        if self.version == 1:
+        current = self.read()
+        path = f"{self.root}/{unique_name('version')}"
+        upsert_current(current, loads).write.parquet(path)
+        if current is None:
             self.spark.sql(f"CREATE TABLE {self.table} USING parquet LOCATION '{path}'")
         else:
             self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{path}'")
@@ -172,77 +166,84 @@ __all__ = [
 class PendingLoads:
     """Loads landed runs whose load has not completed, exactly once across restarts.
 
-    Pending runs are split into ``chunks`` by a hash of run_id, so the split is the same
-    after a restart. Each chunk is one append, made as follows under ``state_root``:
+    Every start of the job takes the runs that are pending and in no earlier start, and
+    reads their lines in one scan. Under ``state_root`` it writes:
 
-    1. ``intent/chunk=<c>``: the load instant ``t`` chosen for the chunk;
-    2. ``rows/chunk=<c>``: the chunk's rows stamped ``t``, with run_id (staged once);
-    3. the append of those rows to the table (one job, committed as a whole);
-    4. ``completed/chunk=<c>``: the chunk's run ids, now COMPLETED.
+    1. ``runs/start=<s>``: the run ids it takes;
+    2. ``rows/start=<s>/chunk=<c>``: their rows with run_id, in ``chunks`` parts by a hash
+       of run_id, each part stamped with an instant of its own;
+    3. a row in ``starts``, from which on the start counts;
+    4. a row in ``completed`` after the append of each part.
 
-    A restart skips completed runs. For a chunk with an intent but no completion it
-    looks for rows stamped ``t`` in the table: if the append had committed it only
-    records the completion, otherwise it appends the staged rows again. A stop at any
-    point therefore neither skips nor repeats a run.
+    A restart goes on with the parts that aren't in ``completed``. Such a part may have been
+    appended in full, in part or not at all, so only the rows that the table lacks are
+    added. A stop at any point therefore neither skips nor repeats a run, runs that land
+    between two starts are taken by the later one, and ``chunks`` may differ between starts.
     """
 
     def __init__(self, spark: SparkSession, table: str, state_root: str, chunks: int = 4):
         self.spark, self.table, self.root, self.chunks = spark, table, state_root.rstrip("/"), chunks
 
-    def _read(self, kind: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+    def _records(self, kind: str, schema: str) -> DataFrame:
+        if not path_exists(self.spark, f"{self.root}/{kind}"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{kind}")
+
+    def _record(self, kind: str, schema: str, *values) -> None:
+        """Add one row, which is one file, so it is there as a whole or not at all."""
+        (self.spark.createDataFrame([values], schema).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/{kind}"))
+
+    def _starts(self) -> list:
+        """(start, at, chunks) of every start that took runs, oldest first."""
+        return self._records("starts", "start STRING, at TIMESTAMP, chunks INT").orderBy("at").collect()
 
-    def completed(self) -> DataFrame:
-        return self._read("completed", "run_id BIGINT, chunk INT")
+    def _staged(self, kind: str, schema: str, starts: list) -> DataFrame:
+        if not starts:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{kind}")
+                .parquet(*[f"{self.root}/{kind}/start={s['start']}" for s in starts]).drop("start"))
+
+    def _rows(self, starts: list) -> DataFrame:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PRICE_SCHEMA.fields)
+        return self._staged("rows", f"run_id BIGINT, {columns}, chunk INT", starts)
 
     def pending(self, runs: DataFrame) -> DataFrame:
-        """Runs with a raw path and a load state other than COMPLETED, less those this
-        job already completed, each with its chunk."""
+        """Runs with a raw path and a load state other than COMPLETED that no start took."""
+        taken = self._staged("runs", "run_id BIGINT", self._starts())
         todo = runs.where(F.col("raw_path").isNotNull()
                           & ~F.coalesce(F.col("load_state") == "COMPLETED", F.lit(False)))
-        todo = todo.join(self.completed().select("run_id"), "run_id", "left_anti")
-        return todo.withColumn("chunk", F.pmod(F.xxhash64("run_id"), F.lit(self.chunks)).cast("int"))
-
-    def _intent(self, chunk: int) -> datetime.datetime | None:
-        got = self._read(f"intent/chunk={chunk}", "at TIMESTAMP").first()
-        return None if got is None else got["at"]
-
-    def _complete(self, chunk: int, run_ids: DataFrame) -> None:
-        """Record ``run_ids`` as completed. Records are only ever added: a restart that
-        finds a chunk with nothing left pending records nothing and keeps earlier ones."""
-        (run_ids.select("run_id").distinct().withColumn("chunk", F.lit(chunk))
-         .write.mode("append").parquet(f"{self.root}/completed/chunk={chunk}"))
+        return todo.join(taken, "run_id", "left_anti")
+
+    def _take(self, runs: DataFrame, lines: DataFrame) -> None:
+        start, at = unique_name("start"), now_utc()
+        path = f"{self.root}/runs/start={start}"
+        self.pending(runs).select("run_id", "raw_path", "logical_date").write.parquet(path)
+        mine = self.spark.read.parquet(path)
+        if mine.isEmpty():
+            return
+        chunk = F.pmod(F.xxhash64("run_id"), F.lit(self.chunks)).cast("int")
+        (run_rows(mine, lines, at).withColumn("chunk", chunk)
+         .withColumn("ingestion_time", F.timestamp_add("MICROSECOND", F.col("chunk"), F.col("ingestion_time")))
+         .hint("rebalance", "chunk").write.partitionBy("chunk").parquet(f"{self.root}/rows/start={start}"))
+        self._record("starts", "start STRING, at TIMESTAMP, chunks INT", start, at, self.chunks)
 
     def run(self, runs: DataFrame, lines: DataFrame, stop_after: int | None = None) -> DataFrame:
         """Load every pending run; returns all rows this job appended, with run_id.
-        ``stop_after`` stops the job after that many chunk appends (for restart drills)."""
-        pending = stage(self.spark, self.pending(runs).select("run_id", "raw_path", "logical_date", "chunk"),
-                        "pending-runs")
-        appended = 0
-        for chunk in range(self.chunks):
-            mine = pending.where(F.col("chunk") == chunk)
-            at = self._intent(chunk)
-            rows_path = f"{self.root}/rows/chunk={chunk}"
-            if (at is not None and path_exists(self.spark, f"{rows_path}/_SUCCESS")
-                    and tables.holds_load(self.spark, self.table, at, self.spark.read.parquet(rows_path))):
-                self._complete(chunk, mine)
-                continue
-            if at is None:
-                at = now_utc()
-                self.spark.createDataFrame([(at,)], "at TIMESTAMP").write.mode("overwrite").parquet(
-                    f"{self.root}/intent/chunk={chunk}")
-            if not path_exists(self.spark, f"{rows_path}/_SUCCESS"):
-                run_rows(mine, lines, at).write.mode("overwrite").parquet(rows_path)
+        ``stop_after`` stops the job after that many appends (for restart drills)."""
+        earlier = {s["start"] for s in self._starts()}
+        self._take(runs, lines)
+        completed = {tuple(r) for r in self._records("completed", "start STRING, chunk INT").collect()}
+        starts = self._starts()
+        open_parts = [(s, c) for s in starts for c in range(s["chunks"]) if (s["start"], c) not in completed]
+        for appended, (start, chunk) in enumerate(open_parts):
             if stop_after is not None and appended >= stop_after:
-                raise InterruptedError(f"stopped before chunk {chunk}")
-            staged = self.spark.read.parquet(rows_path)
-            tables.append_rows(self.spark, staged.select(*PRICE_COLUMNS), self.table)
-            appended += 1
-            self._complete(chunk, mine)
-        return self._read("rows", "run_id BIGINT, " + ", ".join(
-            f"{f.name} {f.dataType.simpleString()}" for f in PRICE_SCHEMA.fields)).select("run_id", *PRICE_COLUMNS)
+                raise InterruptedError(f"stopped after {appended} appends")
+            rows = self._rows([start]).where(F.col("chunk") == chunk).select(*PRICE_COLUMNS)
+            if start["start"] in earlier:
+                at = start["at"] + datetime.timedelta(microseconds=chunk)
+                tables.append_missing(self.spark, rows, self.table, at)
+            else:
+                tables.append_rows(self.spark, rows, self.table)
+            self._record("completed", "start STRING, chunk INT", start["start"], chunk)
+        return self._rows(starts).select("run_id", *PRICE_COLUMNS)

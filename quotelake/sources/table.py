@@ -5,8 +5,8 @@ provider; any provider whose writes go through ``insertInto`` works the same way
 Appends match columns by name and never deduplicate, so loading twice doubles rows.
 """
 
-from dataclasses import dataclass
 import datetime
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,36 +43,62 @@ def _by_name(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return df.select(*wanted)
 
 
-@dataclass
-class WriteReport:
-    """What one write put into the table."""
-    rows: int
-    ingestion_date: datetime.date | str | None = None
-
-
 def append_rows(spark: SparkSession, df: DataFrame, table: str) -> int:
     """Append ``df`` to ``table`` by column name; returns the rows this write added,
-    counted while writing, without reading the input again."""
+    counted while writing, without reading the input again.
+
+    Rows are rebalanced by ingestion_date first, so each date gets a few large files
+    instead of one per input task; adaptive execution splits a date holding a large share
+    of the rows over several writers instead of one.
+    """
     obs = Observation("append")
-    _by_name(spark, df, table).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
+    rows = _by_name(spark, df, table).hint("rebalance", PARTITION_COLUMN)
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
     return int(obs.get.get("rows", 0))
 
 
+def append_missing(spark: SparkSession, df: DataFrame, table: str, at: datetime.datetime) -> int:
+    """Append those rows of ``df``, all stamped ``at``, that ``table`` doesn't hold yet.
+
+    Finishes an append that was cut off. A commit moves files into place one by one, so it
+    may have left all, some or none of the rows. Only the partitions that ``df`` writes to
+    are read; a write touches few days, so this stays small however large the table grows.
+    """
+    rows = _by_name(spark, df, table)
+    named = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+    day = F.col(PARTITION_COLUMN)
+    where = day.isin([d for d in named if d is not None])
+    if None in named:
+        where = where | day.isNull()
+    there = spark.table(table).where(where & (F.col("ingestion_time") == F.lit(at)))
+    return append_rows(spark, rows.exceptAll(there), table)
+
+
+def table_property(spark: SparkSession, table: str, name: str) -> str:
+    """A line of the table's description, such as ``Location`` or ``Provider``."""
+    lines = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    return lines.where(F.col("col_name") == name).first()["data_type"]
+
+
 def replace_partition(spark: SparkSession, df: DataFrame, table: str, day: datetime.date) -> int:
     """Replace the ``ingestion_date = day`` partition with ``df``'s rows for that day.
 
-    A static INSERT OVERWRITE stages the new files and swaps them in at commit, so a
-    failed job leaves the old partition; an empty ``df`` leaves the partition empty.
-    Other partitions are never touched.
+    The new rows go to a folder of their own inside the table's location. The catalog
+    points the partition there once they are complete, so a failed job leaves the old rows
+    in place; an empty ``df`` leaves the partition empty. Other partitions are never
+    touched. The old files stay until the table is dropped.
     """
-    view = f"replace_{abs(hash((table, str(day)))) % 10**9}"
-    cols = [c for c in table_columns(spark, table) if c != PARTITION_COLUMN]
     obs = Observation("replace")
-    staged = _by_name(spark, df, table).where(F.col(PARTITION_COLUMN) == F.lit(day))
-    staged.observe(obs, F.count(F.lit(1)).alias("rows")).createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}') "
-              f"SELECT {', '.join(cols)} FROM {view}")
-    spark.catalog.dropTempView(view)
+    fields = [f for f in spark.table(table).schema.fields if f.name != PARTITION_COLUMN]
+    rows = _by_name(spark, df, table).where(F.col(PARTITION_COLUMN) == F.lit(day))
+    path = f"{table_property(spark, table, 'Location')}/_replaced/{day.isoformat()}-{uuid.uuid4().hex}"
+    (rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+     .observe(obs, F.count(F.lit(1)).alias("rows"))
+     .write.format(table_property(spark, table, "Provider")).save(path))
+    partition = f"PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')"
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
     return int(obs.get.get("rows", 0))
 
 
@@ -93,23 +119,6 @@ def scan_dates(prices: DataFrame, start: datetime.date | str | None = None,
     return prices if cond is None else prices.where(cond)
 
 
-def holds_load(spark: SparkSession, table: str, at: datetime.datetime, days: DataFrame) -> bool:
-    """Whether ``table`` already holds rows stamped ``at`` in the partitions named by the
-    ``ingestion_date`` column of ``days`` (NULL names the NULL partition).
-
-    Used to tell whether an append that was cut off had committed. Only the named
-    partitions are read; a write touches few days, so the check stays small however
-    large the table grows.
-    """
-    named = [r[0] for r in days.select(PARTITION_COLUMN).distinct().collect()]
-    dates = [d for d in named if d is not None]
-    day = F.col(PARTITION_COLUMN)
-    where = day.isin(dates) if dates else F.lit(False)
-    if len(dates) < len(named):
-        where = where | day.isNull()
-    return not spark.table(table).where(where & (F.col("ingestion_time") == F.lit(at))).isEmpty()
-
-
 def rows_written_per_date(spark: SparkSession, table: str, at: datetime.datetime) -> DataFrame:
     """Rows per ingestion_date that the load stamped ``at`` wrote."""
     return (spark.table(table).where(F.col("ingestion_time") == F.lit(at))
@@ -117,6 +126,6 @@ def rows_written_per_date(spark: SparkSession, table: str, at: datetime.datetime
 
 
 __all__ = [
-    "PRICE_COLUMNS", "WriteReport", "append_rows", "ensure_namespace", "ensure_table", "holds_load",
-    "replace_partition", "rows_written_per_date", "scan_dates", "table_columns",
+    "PRICE_COLUMNS", "append_missing", "append_rows", "ensure_namespace", "ensure_table", "replace_partition",
+    "rows_written_per_date", "scan_dates", "table_columns", "table_property",
 ]

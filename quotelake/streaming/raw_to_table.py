@@ -3,8 +3,8 @@
 Lines arrive as files (raw JSON lines under ``dt=`` folders, or any file stream of the
 raw line shape). Each micro-batch becomes one append, stamped with one instant per
 batch. Structured Streaming replays a batch that did not finish; the append is made
-idempotent by recording the batch's instant before writing and, on a replay, looking
-for rows with that instant before writing again.
+idempotent by recording the batch's instant before writing and, on a replay, appending
+only those rows of that instant which the table doesn't hold yet.
 """
 
 import datetime
@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.casts import day_from_text
 from quotelake.operators.envelopes import quote_rows
 from quotelake.plans.loading import now_utc, path_exists
-from quotelake.schemas import PRICE_COLUMNS
 from quotelake.sources import table as tables
 
 
@@ -45,15 +43,13 @@ class BatchLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         at = self._instant(spark, batch_id)
-        if at is not None and tables.holds_load(
-                spark, self.table, at, batch.select(day_from_text(F.col("dt")).alias("ingestion_date"))):
-            return
-        if at is None:
+        if at is not None:
+            tables.append_missing(spark, quote_rows(batch, F.col("dt"), at), self.table, at)
+        else:
             at = now_utc()
             spark.createDataFrame([(at,)], "at TIMESTAMP").write.mode("overwrite").parquet(
                 f"{self.ledger}/batch={batch_id}")
-        rows = quote_rows(batch, F.col("dt"), at)
-        tables.append_rows(spark, rows.select(*PRICE_COLUMNS), self.table)
+            tables.append_rows(spark, quote_rows(batch, F.col("dt"), at), self.table)
 
 
 def start_raw_to_table(lines: DataFrame, table: str, checkpoint: str,
