@@ -162,28 +162,48 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _with_centres(members: DataFrame) -> DataFrame:
+    """(doc_id, sketch, centre) of every sketch that several texts share. Its centre is the
+    text that meets most others over all its sketches, such as the original of edited copies."""
+    sizes = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stored(members.join(sizes, "sketch"), "shared-sketches")
+    met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    centres = shared.join(met, "doc_id").groupBy("sketch").agg(
+        F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
+    return stored(shared.join(centres, "sketch").select("doc_id", "sketch", "centre"), "centred-sketches")
+
+
+def _links(members: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of similar texts. Every round compares the texts of a sketch with its
+    centre; those that it doesn't link go on without it, until a round links none."""
+    centred = _with_centres(members)
+    texts = stored(_shingled(docs, centred.select("doc_id").distinct()).dropDuplicates(["doc_id"]), "candidate-texts")
+    links = None
+    while True:
+        others = centred.where("doc_id != centre")
+        pairs = others.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
+        found = stored(_verified(pairs, texts, least), "links-of-centres")
+        links = found if links is None else links.union(found)
+        if found.isEmpty():
+            return links
+        linked = found.select(F.col("a").alias("centre"), F.col("b").alias("doc_id"))
+        centred = _with_centres(others.join(linked, ["centre", "doc_id"], "left_anti").select("doc_id", "sketch"))
+
+
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id) for every row: documents linked directly or through others share
     a group, named by its smallest doc_id.
 
     Texts with equal words (ignoring A-Z case and white space) are one text from the start,
-    so copies are never compared; null and empty texts are copies of each other. In a set
-    of texts that share a sketch, each is compared with the first and the last, not with
-    all others. Rows that share a doc_id are one document; a null doc_id has no group."""
+    so copies are never compared; null and empty texts are copies of each other. Texts that
+    share a sketch are compared with its most central text, not all with one another. Rows
+    that share a doc_id are one document; a null doc_id has no group."""
     described = stored(_sketched(docs), "sketches")
     originals = stored(described.groupBy("words").agg(F.min("doc_id").alias("original")), "originals")
     sketches = (described.join(originals, "words").where(F.col("doc_id") == F.col("original"))
                 .select("doc_id", "sketches"))
-    sketches = stored(sketches, "original-sketches").select("doc_id", F.explode("sketches").alias("sketch"))
-    ends = stored(sketches.groupBy("sketch").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                  .where("low < high"), "sketch-ends")
-    pairs = sketches.join(ends, "sketch").select(F.explode(F.array(
-        F.struct(F.col("low").alias("a"), F.col("doc_id").alias("b")),
-        F.struct(F.col("high").alias("a"), F.col("doc_id").alias("b")))).alias("p")).select("p.a", "p.b")
-    pairs = stored(pairs.where("a != b").distinct(), "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(_shingled(docs, wanted).dropDuplicates(["doc_id"]), "candidate-texts")
-    groups = components(_verified(pairs, texts, least)).withColumnRenamed("doc_id", "original")
+    members = stored(sketches, "original-sketches").select("doc_id", F.explode("sketches").alias("sketch"))
+    groups = components(_links(members, docs, least)).withColumnRenamed("doc_id", "original")
     return (described.select("doc_id", "words").join(originals, "words")
             .join(groups, "original", "left")
             .select("doc_id", F.coalesce("group_id", "original").alias("group_id")))

@@ -3,6 +3,7 @@
 import bisect
 import collections
 import hashlib
+import random
 import re
 
 import pytest
@@ -141,6 +142,21 @@ def test_quality_measures_match_counts_in_python(spark, small):
             len(found), sum(map(len, found)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(again))
 
 
+def test_edited_copies_are_grouped_through_their_original(spark):
+    """Each copy is similar to the original, which has neither the first nor the last
+    doc_id, while most copies are too different from one another."""
+    rng = random.Random(3)
+    original = [f"w{rng.randrange(10 ** 6)}" for _ in range(300)]
+    rows = [(200, " ".join(original)), (1000, "a text of its own that nothing else is like")]
+    for doc_id in [*range(200), *range(201, 400)]:
+        words = list(original)
+        for place in rng.sample(range(0, 300, 8), 6):
+            words[place] = f"x{rng.randrange(10 ** 9)}"
+        rows.append((doc_id, " ".join(words)))
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["group_id"] for r in groups.collect()} == {d: 0 for d in range(400)} | {1000: 1000}
+
+
 def test_near_duplicates_match_a_comparison_of_all_pairs(spark, small):
     docs = read_table(spark, small, "documents").where("text is not null")
     groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
