@@ -173,21 +173,29 @@ def _with_centres(members: DataFrame) -> DataFrame:
     return stored(shared.join(centres, "sketch").select("doc_id", "sketch", "centre"), "centred-sketches")
 
 
-def _links(members: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) of similar texts. Every round compares the texts of a sketch with its
-    centre; those that it doesn't link go on without it, until a round links none."""
-    centred = _with_centres(members)
-    texts = stored(_shingled(docs, centred.select("doc_id").distinct()).dropDuplicates(["doc_id"]), "candidate-texts")
-    links = None
+def _apart(centred: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows whose text isn't in the group of its centre yet."""
+    mine = groups.select("doc_id", F.col("group_id").alias("_mine"))
+    its = groups.select(F.col("doc_id").alias("centre"), F.col("group_id").alias("_its"))
+    return (centred.join(mine, "doc_id", "left").join(its, "centre", "left")
+            .where(F.coalesce("_mine", "doc_id") != F.coalesce("_its", "centre")).drop("_mine", "_its"))
+
+
+def _linked_groups(members: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """(doc_id, group_id) of linked texts. Every round compares the texts of a sketch with
+    its centre; those outside the centre's group go on without it, until a round links none."""
+    others = _with_centres(members)
+    texts = stored(_shingled(docs, others.select("doc_id").distinct()).dropDuplicates(["doc_id"]), "candidate-texts")
+    others, links, groups = others.where("doc_id != centre"), None, None
     while True:
-        others = centred.where("doc_id != centre")
         pairs = others.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
         found = stored(_verified(pairs, texts, least), "links-of-centres")
+        if groups is not None and found.isEmpty():
+            return groups
         links = found if links is None else links.union(found)
-        if found.isEmpty():
-            return links
-        linked = found.select(F.col("a").alias("centre"), F.col("b").alias("doc_id"))
-        centred = _with_centres(others.join(linked, ["centre", "doc_id"], "left_anti").select("doc_id", "sketch"))
+        groups = components(links)
+        rest = _with_centres(_apart(others, groups).select("doc_id", "sketch"))
+        others = stored(_apart(rest, groups), "texts-apart")
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -203,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     sketches = (described.join(originals, "words").where(F.col("doc_id") == F.col("original"))
                 .select("doc_id", "sketches"))
     members = stored(sketches, "original-sketches").select("doc_id", F.explode("sketches").alias("sketch"))
-    groups = components(_links(members, docs, least)).withColumnRenamed("doc_id", "original")
+    groups = _linked_groups(members, docs, least).withColumnRenamed("doc_id", "original")
     return (described.select("doc_id", "words").join(originals, "words")
             .join(groups, "original", "left")
             .select("doc_id", F.coalesce("group_id", "original").alias("group_id")))
