@@ -205,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     Texts with equal words (ignoring A-Z case and white space) are one text from the start,
     so copies are never compared; null and empty texts are copies of each other. Texts that
     share a sketch are compared with its most central text, not all with one another. Rows
-    that share a doc_id are one document; a null doc_id has no group."""
+    that share a doc_id are one document; a null doc_id only has the group of equal texts."""
     described = stored(_sketched(docs), "sketches")
     originals = stored(described.groupBy("words").agg(F.min("doc_id").alias("original")), "originals")
     sketches = (described.join(originals, "words").where(F.col("doc_id") == F.col("original"))
