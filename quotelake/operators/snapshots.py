@@ -15,6 +15,33 @@ from quotelake.functions.text import search_key, symbol_key
 from quotelake.schemas import LOAD_KEY, PRICE_COLUMNS
 
 _DAY = "ingestion_date"
+_DAY_MS = 86_400_000
+_LAG_RANGE_S = 3600
+
+
+def with_previous(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row with ``previous``, a struct of ``columns`` of the same coin's row before it
+    (NULL for its first), and ``span``, its day. ``columns`` give the order and start with
+    api_timestamp.
+
+    A coin's rows grow with the loads, so a window holds one coin and day. The first row of
+    a day takes the last row of the coin's day before, from a table of one row per coin and day.
+    """
+    row = F.struct(*columns)
+    w = Window.partitionBy("id", "span").orderBy(*columns)
+    spanned = rows.withColumn("span", F.floor(F.col("api_timestamp") / _DAY_MS)).select(
+        "*", F.lag(row).over(w).alias("__inside"), F.lead(row).over(w).isNull().alias("__last"))
+    before = F.lag("__row").over(Window.partitionBy("id").orderBy("span"))
+    carried = spanned.where("__last").select("id", "span", row.alias("__row")).select("id", "span", before.alias("__carried"))
+    return (spanned.join(carried, ["id", "span"])
+            .withColumn("previous", F.coalesce("__inside", "__carried")).drop("__inside", "__last", "__carried"))
+
+
+def price_points(prices: DataFrame) -> DataFrame:
+    """One price per coin and fetch instant: the greatest of its rows at that instant."""
+    return (prices.where(F.col("id").isNotNull() & F.col("api_timestamp").isNotNull()
+                         & F.col("price_usd").isNotNull())
+            .groupBy("id", "api_timestamp").agg(F.max("price_usd").alias("price_usd")))
 
 
 def newest_first_key():
@@ -50,13 +77,9 @@ def daily_price_summary(prices: DataFrame) -> DataFrame:
 
 
 def price_change_between_loads(prices: DataFrame) -> DataFrame:
-    points = (prices.where(F.col("id").isNotNull() & F.col("api_timestamp").isNotNull()
-                           & F.col("price_usd").isNotNull())
-              .groupBy("id", "api_timestamp").agg(F.max("price_usd").alias("price_usd")))
-    w = Window.partitionBy("id").orderBy("api_timestamp")
-    out = points.select("id", "api_timestamp", "price_usd",
-                        F.lag("api_timestamp").over(w).alias("prev_api_timestamp"),
-                        F.lag("price_usd").over(w).alias("prev_price"))
+    out = with_previous(price_points(prices), ["api_timestamp", "price_usd"]).select(
+        "id", "api_timestamp", "price_usd", F.col("previous.api_timestamp").alias("prev_api_timestamp"),
+        F.col("previous.price_usd").alias("prev_price"))
     ratio = F.when(F.col("prev_price").isNotNull() & (F.col("prev_price") != 0),
                    F.col("price_usd") / F.col("prev_price") - 1)
     return out.withColumn("change_ratio", ratio)
@@ -76,17 +99,13 @@ def coin_listing_spans(prices: DataFrame) -> DataFrame:
 
 def coin_attribute_history(prices: DataFrame) -> DataFrame:
     """Validity periods of each coin's (symbol, name): runs of equal values in time order."""
+    order = ["api_timestamp", "ingestion_time", "symbol", "name"]
     rows = (prices.where(F.col("id").isNotNull() & F.col("api_timestamp").isNotNull())
-            .select("id", "api_timestamp", "ingestion_time", "symbol", "name")
-            .distinct())
-    order = [F.col("api_timestamp"), F.col("ingestion_time"), F.col("symbol").asc_nulls_first(),
-             F.col("name").asc_nulls_first()]
-    w = Window.partitionBy("id").orderBy(*order)
-    prev_symbol = F.lag("symbol").over(w)
-    prev_name = F.lag("name").over(w)
-    first = F.row_number().over(w) == 1
-    starts = (first | ~prev_symbol.eqNullSafe(F.col("symbol")) | ~prev_name.eqNullSafe(F.col("name")))
-    runs = rows.withColumn("starts", starts).where("starts").select("id", "api_timestamp", "ingestion_time", "symbol", "name")
+            .select("id", *order))
+    same = (F.col("previous").isNotNull() & F.col("previous.symbol").eqNullSafe(F.col("symbol"))
+            & F.col("previous.name").eqNullSafe(F.col("name")))
+    runs = with_previous(rows, order).where(~same)
+    # Only the changes are left, which are few for any coin.
     w2 = Window.partitionBy("id").orderBy(*order)
     nxt = F.lead("api_timestamp").over(w2)
     return runs.select("id", F.col("api_timestamp").alias("valid_from"), "symbol", "name",
@@ -131,11 +150,11 @@ def coin_directory(prices: DataFrame) -> DataFrame:
 
 
 def partition_row_counts(prices: DataFrame) -> DataFrame:
-    return prices.groupBy(_DAY).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.struct(*LOAD_KEY)).alias("load_count"),
-        F.countDistinct("id").alias("coin_count"),
-    )
+    loads = (prices.groupBy(*LOAD_KEY).agg(F.count(F.lit(1)).alias("n")).groupBy(_DAY)
+             .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("load_count")))
+    coins = (prices.select(F.col(_DAY).alias("__day"), "id").distinct().groupBy("__day")
+             .agg(F.count("id").alias("coin_count")))
+    return loads.join(coins, F.col(_DAY).eqNullSafe(F.col("__day"))).drop("__day")
 
 
 def load_summary(prices: DataFrame) -> DataFrame:
@@ -181,23 +200,37 @@ def ingestion_lag_stats(prices: DataFrame) -> DataFrame:
              .select(*LOAD_KEY).distinct())
     # As doubles, which are exact for real instants and don't overflow for absurd ones.
     lag = (F.unix_micros("ingestion_time").cast("double") - F.col("api_timestamp").cast("double") * 1000) / F.lit(1e6)
-    return loads.withColumn("lag", lag).groupBy(_DAY).agg(
-        F.count(F.lit(1)).alias("load_count"),
-        F.min("lag").alias("min_lag_s"),
-        F.percentile("lag", 0.5).alias("median_lag_s"),
-        F.max("lag").alias("max_lag_s"),
-    )
+    # A day may hold very many loads. Counts per range of lags tell which ranges hold the
+    # middle ranks, and only those ranges are put in order.
+    lags = loads.select(_DAY, lag.alias("lag")).withColumn("range", F.floor(F.col("lag") / _LAG_RANGE_S))
+    ranges = lags.groupBy(_DAY, "range").agg(
+        F.count(F.lit(1)).alias("n"), F.min("lag").alias("least"), F.max("lag").alias("most"))
+    days = ranges.groupBy(_DAY).agg(F.sum("n").alias("load_count"), F.min("least").alias("min_lag_s"),
+                                    F.max("most").alias("max_lag_s"))
+    upto = Window.partitionBy(_DAY).orderBy("range")
+    low, high = F.floor((F.col("load_count") + 1) / 2), F.floor(F.col("load_count") / 2) + 1
+    middle = (ranges.select(_DAY, "range", "n", (F.sum("n").over(upto) - F.col("n")).alias("before"))
+              .join(days.select(_DAY, "load_count"), _DAY)
+              .where((F.col("before") < high) & (F.col("before") + F.col("n") >= low)))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(_DAY, "range").orderBy("lag"))
+    medians = (lags.join(middle, [_DAY, "range"]).withColumn("rank", rank)
+               .where((F.col("rank") == low) | (F.col("rank") == high))
+               .groupBy(_DAY).agg(F.avg("lag").alias("median_lag_s")))
+    return days.join(medians, _DAY).select(_DAY, "load_count", "min_lag_s", "median_lag_s", "max_lag_s")
 
 
 def dedup_snapshots(prices: DataFrame) -> DataFrame:
     """Keep each snapshot's first load: per (ingestion_date, api_timestamp) only rows with
     the least ingestion_time; rows with NULL api_timestamp all stay."""
-    first = (prices.where(F.col("api_timestamp").isNotNull())
-             .groupBy(_DAY, "api_timestamp").agg(F.min("ingestion_time").alias("ingestion_time")))
-    stamped = prices.where(F.col("api_timestamp").isNotNull()).join(
-        first, [prices[_DAY].eqNullSafe(first[_DAY]), prices["api_timestamp"] == first["api_timestamp"],
-                prices["ingestion_time"] == first["ingestion_time"]], "left_semi")
-    return stamped.unionByName(prices.where(F.col("api_timestamp").isNull())).select(*PRICE_COLUMNS)
+    first = F.col("__first")
+    repeated = (prices.where(F.col("api_timestamp").isNotNull())
+                .groupBy(F.col(_DAY).alias("__day"), F.col("api_timestamp").alias("__api"))
+                .agg(F.min("ingestion_time").alias("__first"), F.max("ingestion_time").alias("__latest"),
+                     F.count_if(F.col("ingestion_time").isNull()).alias("__unstamped"))
+                .where((first != F.col("__latest")) | (F.col("__unstamped") > 0)))
+    later = F.coalesce(F.col("ingestion_time") != first, F.lit(True))
+    return prices.join(repeated, F.col(_DAY).eqNullSafe(F.col("__day"))
+                       & (F.col("api_timestamp") == F.col("__api")) & later, "left_anti").select(*PRICE_COLUMNS)
 
 
 def market_totals_per_load(prices: DataFrame) -> DataFrame:
@@ -234,16 +267,18 @@ def stale_prices(prices: DataFrame, min_points: int = 3) -> DataFrame:
     price: a coin whose quote stops moving while its instants advance.
 
     A coin's price at an instant is the greatest price of its rows at that instant, as
-    in the load-to-load price change; repeated loads of one instant count once. Each
-    coin's points are one per instant, so the window per coin never holds raw rows.
+    in the load-to-load price change; repeated loads of one instant count once. Runs are
+    numbered within a coin's day, counting on from the runs that its earlier days started.
     """
-    points = (prices.where(F.col("id").isNotNull() & F.col("api_timestamp").isNotNull()
-                           & F.col("price_usd").isNotNull())
-              .groupBy("id", "api_timestamp").agg(F.max("price_usd").alias("price_usd")))
-    w = Window.partitionBy("id").orderBy("api_timestamp")
-    starts = F.when(F.lag("price_usd").over(w) == F.col("price_usd"), 0).otherwise(1)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = points.withColumn("__starts", starts).withColumn("__run", F.sum("__starts").over(upto))
+    same = F.coalesce(F.col("previous.price_usd") == F.col("price_usd"), F.lit(False))
+    points = (with_previous(price_points(prices), ["api_timestamp", "price_usd"])
+              .withColumn("__starts", F.when(same, 0).otherwise(1)))
+    w = Window.partitionBy("id", "span").orderBy("api_timestamp")
+    earlier = Window.partitionBy("id").orderBy("span")
+    days = (points.groupBy("id", "span").agg(F.sum("__starts").alias("__n"))
+            .select("id", "span", (F.sum("__n").over(earlier) - F.col("__n")).alias("__earlier")))
+    runs = (points.withColumn("__within", F.sum("__starts").over(w)).join(days, ["id", "span"])
+            .withColumn("__run", F.col("__earlier") + F.col("__within")))
     g = runs.groupBy("id", "__run").agg(
         F.min("price_usd").alias("price_usd"),
         F.min("api_timestamp").alias("first_api_timestamp"),

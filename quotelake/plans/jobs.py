@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import pages as P
 from quotelake.operators.envelopes import envelope_summary, quote_rows
+from quotelake.plans import raw_reports
 from quotelake.plans import loading as L
 from quotelake.plans.page_reports import JUDGED_PAGES_CTE, KEPT_RECORDS_CTE
 from quotelake.plans.raw_reports import ELEMENTS_CTE, MEASURE_SQL, day_sql
@@ -45,6 +46,15 @@ def backfill_raw_zone(spark: SparkSession, folder: str, at: datetime.datetime |
     return spark.table(table)
 
 
+def load_with_quarantine(spark: SparkSession, folder: str, table: str | None = None,
+                         at: datetime.datetime | None = None) -> DataFrame:
+    """Write the lines that give no rows apart, with the reason, and load all others under
+    their folder dates; returns the lines set apart."""
+    rejected = L.stage(spark, raw_reports.quarantine_corrupt_envelopes(spark, folder), "rejected-lines")
+    L.backfill(spark, read_table(spark, folder, "raw_envelopes"), table or L.new_price_table(spark), at)
+    return rejected
+
+
 def stamp_ingestion_time(spark: SparkSession, folder: str, at: datetime.datetime | None = None) -> DataFrame:
     """Rows a whole-zone load makes, how many carry a load instant, and how many
     distinct instants there are (one per job)."""
@@ -83,13 +93,29 @@ def replace_day_partition(spark: SparkSession, lines: DataFrame, table: str,
 
 # ---- pages -> raw zone -> price table ----------------------------------------------
 
+def split_pages(spark: SparkSession, pages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write kept and dropped pages to separate folders under ``path`` in one pass. Returns
+    the kept pages unchanged, and the dropped ones with the reason."""
+    judged = P.judge_pages(pages).select(*pages.columns, "reason", "kept")
+    judged.write.partitionBy("kept").parquet(path)
+    both = spark.read.schema(judged.schema).parquet(path)
+    return both.where("kept").select(*pages.columns), both.where("NOT kept").drop("kept")
+
+
+def set_bad_pages_apart(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the folder's pages by the stop rule; returns the dropped ones with the reason."""
+    _, rejected = split_pages(spark, read_table(spark, folder, "api_pages"), scratch_path(spark, "judged-pages"))
+    return rejected.select("run_id", "dt", "page", "status", "reason")
+
+
 def land_envelopes(spark: SparkSession, envelopes: DataFrame, root: str) -> DataFrame:
     """Land envelopes as if run by run in timestamp order (ties by run_id), each landing
     replacing its day: only each day's last run survives, so one dynamic-overwrite
-    write of those envelopes gives the same raw zone. Returns the surviving envelopes."""
+    write of those envelopes gives the same raw zone. Returns the surviving envelopes and
+    the ``location`` each was written to."""
     survivors = P.last_landed(envelopes)
     raw_zone.land_lines(survivors.select("dt", "value"), root)
-    return survivors
+    return survivors.withColumn("location", raw_zone.day_folder(root, F.col("dt")))
 
 
 def fetch_and_land(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -102,10 +128,9 @@ def fetch_and_land(spark: SparkSession, folder: str, root: str | None = None) ->
     per_run = env.groupBy("run_id").agg(
         F.max("dt").alias("dt"), F.max("timestamp").alias("timestamp"),
         F.sum("record_count").cast("int").alias("record_count"))
-    day = F.date_format("dt", "yyyy-MM-dd")
     return per_run.join(runs, "run_id", "left").select(
-        "run_id", day.alias("execution_date"), "ts_nodash",
-        F.concat(F.lit(root + "/dt="), day).alias("raw_path"), "timestamp", "record_count")
+        "run_id", F.date_format("dt", "yyyy-MM-dd").alias("execution_date"), "ts_nodash",
+        raw_zone.day_folder(root, F.col("dt")).alias("raw_path"), "timestamp", "record_count")
 
 
 def raw_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -130,18 +155,21 @@ def describe_raw_zone(spark: SparkSession, root: str, runs_per_day: DataFrame) -
 
 def pages_to_table(spark: SparkSession, folder: str, root: str | None = None,
                    at: datetime.datetime | None = None) -> DataFrame:
-    """The whole flow on the folder's pages: land every run's envelope per day, then
-    append each run's own envelope rows to a new price table under the run's day."""
+    """The whole flow on the folder's pages: land every run's envelope per day, then append
+    each run's rows to a new price table under the run's day.
+
+    The run that a day ends up with is loaded from the landed files. Runs whose files a later
+    run of the day replaced are loaded from their envelopes."""
     root = root or scratch_path(spark, "raw")
     at = at or L.now_utc()
     env = L.stage(spark, P.build_envelopes(read_table(spark, folder, "api_pages")), "envelopes")
-    land_envelopes(spark, env, root)
-    rows = quote_rows(env.select("run_id", F.date_format("dt", "yyyy-MM-dd").alias("day"), "value"),
-                      F.col("day"), at, keep=["run_id"])
-    staged = L.stage(spark, rows, "run-rows")
-    table = L.new_price_table(spark)
-    tables.append_rows(spark, staged.select(*PRICE_COLUMNS), table)
-    return staged
+    last = land_envelopes(spark, env, root).select("dt", "run_id").distinct()
+    day = F.date_format("dt", "yyyy-MM-dd").alias("day")
+    landed = (raw_zone.read_lines(spark, root).select(F.col("dt").alias("day"), "value")
+              .join(last.select("run_id", day), "day").select("run_id", "day", "value"))
+    replaced = env.join(last, ["dt", "run_id"], "left_anti").select("run_id", day, "value")
+    rows = quote_rows(landed.unionByName(replaced), F.col("day"), at, keep=["run_id"])
+    return L.append_run_rows(spark, rows, L.new_price_table(spark), at)
 
 
 # ---- current prices ----------------------------------------------------------------
@@ -255,6 +283,6 @@ FROM (
 
 __all__ = [
     "append_twice", "backfill_raw_zone", "describe_raw_zone", "fetch_and_land", "ingest_snapshot",
-    "land_envelopes", "load_landed_runs", "merge_current_prices", "merge_in_time_order",
-    "pages_to_table", "raw_landing", "replace_day_partition", "stamp_ingestion_time",
+    "land_envelopes", "load_landed_runs", "load_with_quarantine", "merge_current_prices", "merge_in_time_order",
+    "pages_to_table", "raw_landing", "replace_day_partition", "set_bad_pages_apart", "split_pages", "stamp_ingestion_time",
 ]

@@ -61,11 +61,11 @@ def ingest_snapshot(spark: SparkSession, lines: DataFrame, table: str, day: str,
 
 def backfill(spark: SparkSession, lines: DataFrame, table: str,
              at: datetime.datetime | None = None) -> DataFrame:
-    """Load every line under its own folder date in one job; returns rows written per
-    ingestion_date."""
+    """Load every line under its own folder date in one job; logs and returns the rows
+    written per ingestion_date."""
     at = at or now_utc()
     tables.append_rows(spark, quote_rows(lines, F.col("dt"), at), table)
-    return tables.rows_written_per_date(spark, table, at)
+    return tables.report_written(spark, tables.rows_written_per_date(spark, table, at), table, "date", at)
 
 
 def lines_of_runs(runs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -96,13 +96,21 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_run_rows(spark: SparkSession, rows: DataFrame, table: str, at: datetime.datetime) -> DataFrame:
+    """Append price rows that carry a run_id and log how many each run wrote; returns them
+    with run_id."""
+    staged = stage(spark, rows, "run-rows")
+    tables.append_rows(spark, staged.select(*PRICE_COLUMNS), table)
+    counts = staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_written"))
+    tables.report_written(spark, counts, table, "run", at)
+    return staged
+
+
 def load_runs(spark: SparkSession, runs: DataFrame, lines: DataFrame, table: str,
               at: datetime.datetime | None = None) -> DataFrame:
     """Load each run's landed file into ``table``; returns the appended rows with run_id."""
     at = at or now_utc()
-    staged = stage(spark, run_rows(runs, lines, at), "run-rows")
-    tables.append_rows(spark, staged.select(*PRICE_COLUMNS), table)
-    return staged
+    return append_run_rows(spark, run_rows(runs, lines, at), table, at)
 
 
 def replace_day(spark: SparkSession, lines: DataFrame, table: str, day: datetime.date,
@@ -158,7 +166,7 @@ class CurrentPrices:
 
 
 __all__ = [
-    "CurrentPrices", "LoadReport", "PendingLoads", "backfill", "ingest_snapshot", "load_runs", "new_price_table",
+    "CurrentPrices", "LoadReport", "PendingLoads", "append_run_rows", "backfill", "ingest_snapshot", "load_runs", "new_price_table",
     "replace_day", "run_rows", "upsert_current", "newest_first_key",
 ]
 

@@ -5,7 +5,7 @@ alone; reading returns one row per line with the file path and the folder value
 the shape every raw-side operator takes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,8 +24,9 @@ def land_lines(lines: DataFrame, root: str, day_col: str = "dt", value_col: str
         .partitionBy("dt").text(root))
 
 
-def day_folder(root: str, day_text: str) -> str:
-    return f"{root.rstrip('/')}/dt={day_text}"
+def day_folder(root: str, day: Column) -> Column:
+    """Where the lines of a date are under ``root``."""
+    return F.concat(F.lit(f"{root.rstrip('/')}/dt="), F.date_format(day, "yyyy-MM-dd"))
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -125,7 +125,16 @@ def rows_written_per_date(spark: SparkSession, table: str, at: datetime.datetime
             .groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows_written")))
 
 
+def report_written(spark: SparkSession, counts: DataFrame, table: str, per: str, at: datetime.datetime) -> DataFrame:
+    """Add a load's row counts to ``<table>_written_per_<per>``, the log beside the price
+    table, under the load's instant; returns the counts as logged."""
+    log = f"{table}_written_per_{per}"
+    stamped = counts.withColumn("ingestion_time", F.lit(at).cast("timestamp"))
+    stamped.write.mode("append").saveAsTable(log)
+    return spark.table(log).where(F.col("ingestion_time") == F.lit(at)).drop("ingestion_time")
+
+
 __all__ = [
     "PRICE_COLUMNS", "append_missing", "append_rows", "ensure_namespace", "ensure_table", "replace_partition",
-    "rows_written_per_date", "scan_dates", "table_columns", "table_property",
+    "report_written", "rows_written_per_date", "scan_dates", "table_columns", "table_property",
 ]

@@ -12,8 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
+from quotelake.operators.pages import build_envelopes
 from quotelake.plans import jobs as J
+from quotelake.plans import loading
 from quotelake.plans import run_reports as R
+from quotelake.plans.page_reports import QUARANTINE_BAD_PAGES_SQL
+from quotelake.plans.raw_reports import QUARANTINE_CORRUPT_ENVELOPES_SQL
+from quotelake.sources import raw_zone
 from quotelake.sources.workspace import scratch_path
 
 STAMPED = [
@@ -59,6 +64,47 @@ def test_fetch_and_land_reports_each_run_and_its_day_folder(spark, job_folder):
         assert r["raw_path"].endswith(f"/dt={r['execution_date']}")
 
 
+def test_quarantined_lines_are_set_apart_and_the_others_loaded(spark, job_folder):
+    table = loading.new_price_table(spark)
+    assert_same_rows(J.load_with_quarantine(spark, job_folder, table), job_folder, QUARANTINE_CORRUPT_ENVELOPES_SQL)
+    assert_same_rows(spark.table(table).drop("ingestion_time"), job_folder, J.BACKFILL_RAW_ZONE_SQL)
+    log = spark.table(f"{table}_written_per_date")
+    assert_same_rows(log.drop("ingestion_time"), job_folder,
+                     f"SELECT ingestion_date, count(*) AS rows_written FROM ({J.BACKFILL_RAW_ZONE_SQL}) GROUP BY 1")
+
+
+def test_pages_are_split_into_kept_and_dropped(spark, job_folder):
+    pages = spark.read.parquet(os.path.join(job_folder, "api_pages.parquet"))
+    kept, dropped = J.split_pages(spark, pages, scratch_path(spark, "split"))
+    assert_same_rows(dropped.select("run_id", "dt", "page", "status", "reason"), job_folder, QUARANTINE_BAD_PAGES_SQL)
+    assert kept.exceptAll(pages).isEmpty()
+    assert kept.count() + dropped.count() == pages.select("run_id", "page").distinct().count()
+
+
+def test_loads_report_rows_per_run_and_read_what_was_landed(spark, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    tables = []
+    new_table = loading.new_price_table
+    monkeypatch.setattr(loading, "new_price_table", lambda s: tables.append(new_table(s)) or tables[-1])
+    for job, sql in [(J.load_landed_runs, J.LOAD_LANDED_RUNS_SQL), (J.pages_to_table, J.PAGES_TO_TABLE_SQL)]:
+        job(spark, folder)
+        log = spark.table(f"{tables[-1]}_written_per_run").drop("ingestion_time")
+        assert_same_rows(log, folder, f"SELECT run_id, count(*) AS rows_written FROM ({sql}) GROUP BY 1")
+    # Without landed files, the last run of each day has nothing to load.
+    whole = spark.table(tables[-1]).count()
+    monkeypatch.setattr(raw_zone, "read_lines", lambda s, root: s.createDataFrame(
+        [], "path string, line_no int, dt string, value string"))
+    assert J.pages_to_table(spark, folder).count() < whole
+
+
+def test_landing_returns_where_each_day_was_written(spark, job_folder):
+    root = scratch_path(spark, "located")
+    pages = spark.read.parquet(os.path.join(job_folder, "api_pages.parquet"))
+    landed = J.land_envelopes(spark, build_envelopes(pages), root).select("location", "value")
+    for location, value in landed.limit(5).collect():
+        assert value in {r[0] for r in spark.read.text(location).collect()}
+
+
 def test_landing_twice_gives_the_same_raw_zone(spark, job_folder):
     root = scratch_path(spark, "raw-twice")
     first = {tuple(r) for r in J.raw_landing(spark, job_folder, root).collect()}
@@ -88,7 +134,6 @@ def test_given_load_instant_is_used(spark, job_folder):
 def test_hot_day_is_written_by_several_tasks(spark):
     """Every raw line filed under one day: the backfill still spreads that day over
     several writers (files), and every row arrives once."""
-    from quotelake.plans import loading
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     lines = spark.read.parquet(os.path.join(folder, "raw_envelopes.parquet"))
     # Many input tasks, as a large raw zone has; a skewed partition is split along them.
