@@ -249,6 +249,35 @@ def approx_distinct_coins_per_day(prices: DataFrame, rsd: float = 0.01) -> DataF
             .agg(F.approx_count_distinct("id", rsd).cast("double").alias("approx_coins")))
 
 
+def delisted_coins(prices: DataFrame) -> DataFrame:
+    """Coins of a load that the next load lacks, with that load, its number of coins (low if
+    its pages were cut short) and whether the coin is seen again (if not, it was delisted).
+
+    Loads are ordered by date, fetch instant and load instant; those with a NULL in any are
+    left out. They are put in order within a date and hour. The last load of an hour takes
+    the first of the following one, from a table of one row per date and hour.
+    """
+    key = [_DAY, "api_timestamp", "ingestion_time"]
+    present = prices.dropna(subset=key).select(*key, "id").distinct()
+    loads = (present.groupBy(*key).agg(F.count("id").alias("coins"))
+             .withColumn("hour", F.floor(F.col("api_timestamp") / 3_600_000)))
+    load = F.struct(*key, "coins")
+    within = Window.partitionBy(_DAY, "hour").orderBy("api_timestamp", "ingestion_time")
+    ordered = loads.select("*", F.lead(load).over(within).alias("__inside"),
+                           (F.row_number().over(within) == 1).alias("__first"))
+    hours = ordered.where("__first").select(_DAY, "hour", load.alias("__load")).select(
+        _DAY, "hour", F.lead("__load").over(Window.orderBy(_DAY, "hour")).alias("__after"))
+    following = (ordered.join(hours, [_DAY, "hour"]).select(*key, F.coalesce("__inside", "__after").alias("next"))
+                 .where("next IS NOT NULL"))
+    due = present.where(F.col("id").isNotNull()).join(following, key).select(
+        *key, "id", *[F.col(f"next.{c}").alias(f"next_{c}") for c in key], F.col("next.coins").alias("next_coin_count"))
+    there = present.select(F.col("id"), *[F.col(c).alias(f"next_{c}") for c in key])
+    gone = due.join(there, ["id", *[f"next_{c}" for c in key]], "left_anti")
+    last = present.groupBy("id").agg(F.max(F.struct(*key)).alias("__last"))
+    return gone.join(last, "id").select(
+        *key, "id", *[f"next_{c}" for c in key], "next_coin_count", (F.col("__last") > F.struct(*key)).alias("seen_again"))
+
+
 def daily_vwap(prices: DataFrame) -> DataFrame:
     """Per coin and ingestion date, the mean price weighted by 24-hour volume, over rows
     with a price and a positive volume, with the number of such rows and their volume."""

@@ -93,6 +93,9 @@ def top_market_cap_per_day(spark, folder, k: int = 10):
     return S.top_market_cap_per_day(prices(spark, folder), k)
 
 
+def delisted_coins(spark, folder):
+    return S.delisted_coins(prices(spark, folder))
+
 
 def daily_vwap(spark, folder):
     return S.daily_vwap(prices(spark, folder))
@@ -264,6 +267,25 @@ SELECT ingestion_date, rank, id, market_cap FROM (
 WHERE rank <= 10
 """
 
+DELISTED_COINS_SQL = """
+WITH present AS (
+  SELECT DISTINCT ingestion_date, api_timestamp, ingestion_time, id FROM price_snapshots
+  WHERE ingestion_date IS NOT NULL AND api_timestamp IS NOT NULL AND ingestion_time IS NOT NULL
+), loads AS (
+  SELECT ingestion_date, api_timestamp, ingestion_time, count(id) AS coins,
+         row_number() OVER (ORDER BY ingestion_date, api_timestamp, ingestion_time) AS n
+  FROM present GROUP BY ingestion_date, api_timestamp, ingestion_time
+), numbered AS (
+  SELECT p.*, n FROM present p JOIN loads USING (ingestion_date, api_timestamp, ingestion_time) WHERE id IS NOT NULL
+)
+SELECT a.ingestion_date, a.api_timestamp, a.ingestion_time, a.id, b.ingestion_date AS next_ingestion_date,
+       b.api_timestamp AS next_api_timestamp, b.ingestion_time AS next_ingestion_time,
+       b.coins AS next_coin_count, a.n < l.last AS seen_again
+FROM numbered a JOIN loads b ON b.n = a.n + 1
+JOIN (SELECT id, max(n) AS last FROM numbered GROUP BY id) l ON l.id = a.id
+WHERE NOT EXISTS (SELECT 1 FROM numbered c WHERE c.id = a.id AND c.n = a.n + 1)
+"""
+
 DAILY_VWAP_SQL = """
 SELECT id, ingestion_date, count(*) AS snapshots, sum(volume_24h) AS total_volume,
        sum(price_usd * volume_24h) / sum(volume_24h) AS vwap

@@ -25,6 +25,7 @@ CASES = [
     (R.top_market_cap_per_day, R.TOP_MARKET_CAP_PER_DAY_SQL),
     (R.daily_vwap, R.DAILY_VWAP_SQL),
     (R.stale_prices, R.STALE_PRICES_SQL),
+    (R.delisted_coins, R.DELISTED_COINS_SQL),
 ]
 
 
@@ -72,3 +73,7 @@ def test_stale_prices_on_hand_made_points(spark):
     got = [tuple(r) for r in stale_prices(df).collect()]
     assert got == [("a", 2.0, 1, 3, 3)]
     assert sorted(tuple(r) for r in stale_prices(df, 2).collect()) == [("a", 2.0, 1, 3, 3), ("a", 2.0, 5, 6, 2)]
+    # The same with two days between instants: runs go on from day to day.
+    days = 2 * 86_400_000
+    apart = stale_prices(df.withColumn("api_timestamp", df["api_timestamp"] * days), 2)
+    assert sorted(tuple(r) for r in apart.collect()) == [("a", 2.0, days, 3 * days, 3), ("a", 2.0, 5 * days, 6 * days, 2)]
