@@ -28,6 +28,9 @@ SKETCHES = 48
 PICKS = 8
 #: Size of the filter that finds the texts of candidates.
 FILTER_BITS = 1 << 26
+#: Texts that a task holds to compare others with, and about how many pass by them.
+BLOCK = 64
+SLICE = 4096
 _FACTORS = np.random.default_rng(48).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -126,6 +129,12 @@ def _shingled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         cut, "doc_id long, shingles binary")
 
 
+def _in_order(stored_shingles: bytes) -> np.ndarray:
+    """Distinct shingles in text order."""
+    values, first = np.unique(np.frombuffer(stored_shingles, "<u4"), return_index=True)
+    return values[np.argsort(first)]
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) that are similar enough. The side with many partners comes last,
     so its text is copied inside the join and never shuffled more than once."""
@@ -133,10 +142,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
     def compare(batches):
         for batch in batches:
-            read = lambda name: (np.unique(np.frombuffer(x.as_py(), "<u4"), return_index=True) for x in batch.column(name))
-            in_order = lambda values, first: values[np.argsort(first)]
-            similar = [aligned_similarity(in_order(*x), in_order(*y), least) >= least
-                       for x, y in zip(read("text_a"), read("text_b"))]
+            similar = [aligned_similarity(_in_order(x.as_py()), _in_order(y.as_py()), least) >= least
+                       for x, y in zip(batch.column("text_a"), batch.column("text_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(
@@ -163,39 +170,101 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _with_centres(members: DataFrame) -> DataFrame:
-    """(doc_id, sketch, centre) of every sketch that several texts share. Its centre is the
-    text that meets most others over all its sketches, such as the original of edited copies."""
+    """(doc_id, sketch, centre, drawn) of every sketch that several texts share. Its centre is
+    the text that meets most others over all its sketches, such as the original of edited
+    copies; ``drawn`` is any of its texts, chosen by hash."""
     sizes = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(members.join(sizes, "sketch"), "shared-sketches")
     met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
     centres = shared.join(met, "doc_id").groupBy("sketch").agg(
-        F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
-    return stored(shared.join(centres, "sketch").select("doc_id", "sketch", "centre"), "centred-sketches")
+        F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"),
+        F.max_by("doc_id", F.xxhash64("doc_id", "sketch")).alias("drawn"))
+    return stored(shared.join(centres, "sketch").select("doc_id", "sketch", "centre", "drawn"), "centred-sketches")
+
+
+def _grouped(rows: DataFrame, groups: DataFrame, doc: str, name: str) -> DataFrame:
+    """``rows`` with the group of the text in column ``doc``; a text without links is its own."""
+    known = groups.select(F.col("doc_id").alias("_doc"), F.col("group_id").alias("_group"))
+    return (rows.join(known, F.col(doc) == F.col("_doc"), "left")
+            .withColumn(name, F.coalesce("_group", doc)).drop("_doc", "_group"))
+
+
+def _cells(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """(sketch, block, slice, held, doc_id, group_id): every two texts that share a sketch but
+    no group meet in one cell of that sketch, where at least one of them is held.
+
+    Texts outside a sketch's largest group are held, in blocks. All others of the sketch pass
+    by each block, in slices, so a cell has a bounded size however many texts share a sketch."""
+    grouped = stored(_grouped(shared.select("doc_id", "sketch"), groups, "doc_id", "group_id"), "grouped-sketches")
+    sizes = grouped.groupBy("sketch", "group_id").agg(F.count(F.lit(1)).alias("n"))
+    still_open = (sizes.groupBy("sketch").agg(
+        F.max_by("group_id", F.struct("n", "group_id")).alias("largest"), F.sum("n").alias("all"), F.max("n").alias("most"))
+        .where("all > most")
+        .select("sketch", "largest", F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("blocks"),
+                F.ceil(F.col("all") / SLICE).alias("slices")))
+    place = F.xxhash64("doc_id")
+    rows = (grouped.join(still_open, "sketch").withColumn("apart", F.col("group_id") != F.col("largest"))
+            .withColumn("own", F.when(F.col("apart"), F.pmod(place, "blocks")).otherwise(F.col("blocks"))))
+    upto = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    cell = lambda block, part, held: ["sketch", block.alias("block"), part.alias("slice"), F.lit(held).alias("held"), "doc_id", "group_id"]
+    held = rows.where("apart").select(*cell(F.col("own"), upto(F.col("slices")), True))
+    passing = rows.where("own > 0").select(*cell(upto(F.col("own")), F.pmod(F.shiftright(place, 20), "slices"), False))
+    return held.union(passing)
+
+
+def _links_across_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all groups with similar texts in a common sketch. Two groups
+    that a link has joined aren't compared again by the same task."""
 
+    def compare(batches):
+        joined, cell, held = {}, None, []
+
+        def top(group):
+            while (above := joined.get(group, group)) != group:
+                joined[group] = group = joined.get(above, above)
+            return group
+
+        for batch in bounded(batches, "shingles"):
+            links = []
+            for row in zip(*(batch.column(c).to_pylist() for c in ("sketch", "block", "slice", "held", "doc_id", "group_id", "shingles"))):
+                (_, _, part, holds, doc_id, group), text = row[:6], None
+                if row[:3] != cell:
+                    cell, held = row[:3], []
+                for other, its_group, its_text in held if not holds or part == 0 else ():
+                    if top(group) != top(its_group):
+                        text = _in_order(row[6]) if text is None else text
+                        if aligned_similarity(its_text, text, least) >= least:
+                            links.append((other, doc_id))
+                            joined[top(group)] = top(its_group)
+                if holds:
+                    held.append((doc_id, group, _in_order(row[6]) if text is None else text))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-def _apart(centred: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows whose text isn't in the group of its centre yet."""
-    mine = groups.select("doc_id", F.col("group_id").alias("_mine"))
-    its = groups.select(F.col("doc_id").alias("centre"), F.col("group_id").alias("_its"))
-    return (centred.join(mine, "doc_id", "left").join(its, "centre", "left")
-            .where(F.coalesce("_mine", "doc_id") != F.coalesce("_its", "centre")).drop("_mine", "_its"))
+    cell = ["sketch", "block", "slice"]
+    return (_cells(shared, groups).join(texts, "doc_id").repartition(*cell).sortWithinPartitions(*cell, F.desc("held"))
+            .select(*cell, "held", "doc_id", "group_id", "shingles").mapInArrow(compare, "a long, b long"))
 
 
 def _linked_groups(members: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """(doc_id, group_id) of linked texts. Every round compares the texts of a sketch with
-    its centre; those outside the centre's group go on without it, until a round links none."""
-    others = _with_centres(members)
-    texts = stored(_shingled(docs, others.select("doc_id").distinct()).dropDuplicates(["doc_id"]), "candidate-texts")
-    others, links, groups = others.where("doc_id != centre"), None, None
-    while True:
-        pairs = others.select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-        found = stored(_verified(pairs, texts, least), "links-of-centres")
-        if groups is not None and found.isEmpty():
-            return groups
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        rest = _with_centres(_apart(others, groups).select("doc_id", "sketch"))
-        others = stored(_apart(rest, groups), "texts-apart")
+    """(doc_id, group_id) of linked texts.
+
+    The texts of a sketch are compared with its centre, then those in other groups with a
+    drawn text. That joins most of a large family at a cost that grows with its size only.
+    What still shares a sketch but no group is then compared text by text."""
+    shared = _with_centres(members)
+    texts = stored(_shingled(docs, shared.select("doc_id").distinct()).dropDuplicates(["doc_id"]), "candidate-texts")
+    pairs = shared.where("doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = stored(_verified(pairs, texts, least), "links-of-centres")
+    groups = components(links)
+    apart = _grouped(_grouped(shared, groups, "doc_id", "_mine"), groups, "drawn", "_its").where("_mine != _its")
+    pairs = apart.select(F.col("drawn").alias("a"), F.col("doc_id").alias("b")).distinct()
+    for find in (lambda: _verified(pairs, texts, least), lambda: _links_across_groups(shared, groups, texts, least)):
+        found = stored(find(), "links-across-groups")
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
+    return groups
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -204,8 +273,8 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
 
     Texts with equal words (ignoring A-Z case and white space) are one text from the start,
     so copies are never compared; null and empty texts are copies of each other. Texts that
-    share a sketch are compared with its most central text, not all with one another. Rows
-    that share a doc_id are one document; a null doc_id only has the group of equal texts."""
+    share a sketch are compared until they are in one group or all differ. Rows that share a
+    doc_id are one document; a null doc_id only has the group of equal texts."""
     described = stored(_sketched(docs), "sketches")
     originals = stored(described.groupBy("words").agg(F.min("doc_id").alias("original")), "originals")
     sketches = (described.join(originals, "words").where(F.col("doc_id") == F.col("original"))

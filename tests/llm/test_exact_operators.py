@@ -157,11 +157,9 @@ def test_edited_copies_are_grouped_through_their_original(spark):
     assert {r["doc_id"]: r["group_id"] for r in groups.collect()} == {d: 0 for d in range(400)} | {1000: 1000}
 
 
-def test_near_duplicates_match_a_comparison_of_all_pairs(spark, small):
-    docs = read_table(spark, small, "documents").where("text is not null")
-    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+def groups_of_all_pairs(texts):
     sets = {}
-    for doc_id, text in texts_of(docs).items():
+    for doc_id, text in texts.items():
         found = text.lower().split()
         sets[doc_id] = {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))}
     parent = {d: d for d in sets}
@@ -179,7 +177,31 @@ def test_near_duplicates_match_a_comparison_of_all_pairs(spark, small):
             common = len(sets[a] & sets[b])
             if common >= 0.8 * (len(sets[a]) + len(sets[b]) - common):
                 parent[max(top(a), top(b))] = min(top(a), top(b))
-    assert groups == {d: top(d) for d in sets}
+    return {d: top(d) for d in sets}
+
+
+def test_near_duplicates_match_a_comparison_of_all_pairs(spark, small):
+    docs = read_table(spark, small, "documents").where("text is not null")
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == groups_of_all_pairs(texts_of(docs))
+
+
+def test_edited_copies_without_their_original_match_a_comparison_of_all_pairs(spark, monkeypatch):
+    """Most copies are too different from one another, so groups hang together by few links."""
+    monkeypatch.setattr(near_duplicates, "SLICE", 50)  # several slices and blocks for a sketch
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    rng = random.Random(5)
+    texts = {}
+    for family, size in enumerate((400, 200)):
+        original = [f"w{rng.randrange(10 ** 6)}" for _ in range(300)]
+        for _ in range(size):
+            words = list(original)
+            for place in rng.sample(range(300), 4):
+                words[place] = f"x{rng.randrange(10 ** 9)}"
+            texts[len(texts)] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == groups_of_all_pairs(texts)
 
 
 def test_awkward_rows_have_defined_results(awkward, nothing, spark):
