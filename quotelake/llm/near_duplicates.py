@@ -1,8 +1,8 @@
 """Near-duplicate documents by Order MinHash, with candidates verified by alignment.
 
 A text is a sequence of five-word shingles, each labelled with how often it has occurred
-before. Every one of ``SKETCHES`` hash functions picks the ``PICKS`` smallest shingles and
-keeps them in text order, so two texts share a sketch only if they agree on content and
+before. Every one of ``SKETCHES`` hash functions picks the ``PICKS`` smallest shingles (for
+short texts also the ``FEW_PICKS`` smallest) and keeps them in text order, so two texts share a sketch only if they agree on content and
 order. Texts that share a sketch are aligned: runs of equal shingles near the diagonal are
 chained in order. They are linked if the aligned shingles are at least ``SIMILARITY`` of
 all shingles of both texts.
@@ -22,10 +22,15 @@ from quotelake.sources.folder import read_table
 SHINGLE = 5
 SIMILARITY = 0.8
 #: At similarity 0.8 a sketch is shared with probability 0.8 ** 8 = 0.17, and one of 48
-#: with 0.9999. Texts that share half their shingles, such as a long common passage, share
-#: a sketch with probability 0.004.
+#: with 0.9998 (0.9995 for texts of just over ``SHORT`` shingles). Texts that share half their
+#: shingles, such as a long common passage, share a sketch with probability 0.004.
 SKETCHES = 48
 PICKS = 8
+#: Eight picks nearly use up a short text, so that one edit changes most sketches. Texts of up
+#: to ``SHORT`` shingles also have sketches of fewer picks. The least likely pair, four of
+#: five shingles, shares one of those with probability 1 - 0.8 ** 48 = 0.99998.
+SHORT = 60
+FEW_PICKS = 4
 #: Size of the filter that finds the texts of candidates.
 FILTER_BITS = 1 << 26
 #: Texts that a task holds to compare others with, and about how many pass by them.
@@ -46,20 +51,25 @@ def labelled_shingles(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch(labelled: np.ndarray) -> np.ndarray:
-    """One value for each hash function."""
-    if not len(labelled):
-        return labelled
-    picks = min(PICKS, len(labelled))
-    values = labelled * _FACTORS[:, None]
-    chosen = np.argpartition(values, picks - 1, axis=1)[:, :picks] if picks < len(labelled) else np.argsort(values, axis=1)
+def _picked(labelled: np.ndarray, values: np.ndarray, picks: int) -> np.ndarray:
+    """One value for each row of ``values``, from the shingles with its smallest numbers."""
+    out = np.arange(SKETCHES, dtype=np.uint64) + np.uint64(picks << 32)
+    picks = min(picks, len(labelled))
+    chosen = np.argpartition(values, picks - 1, axis=1)[:, :picks]
     chosen.sort(axis=1)  # text order
-    out = np.arange(SKETCHES, dtype=np.uint64)
     for k in range(picks):
         out = mix(out + labelled[chosen[:, k]])
     return out
 
 
+def sketch(labelled: np.ndarray) -> np.ndarray:
+    """One value for each hash function, and a second one for each if the text is short."""
+    if not len(labelled):
+        return labelled
+    values = labelled * _FACTORS[:, None]
+    return np.concatenate([_picked(labelled, values, n) for n in ((PICKS, FEW_PICKS) if len(labelled) <= SHORT else (PICKS,))])
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles aligned in order, as a share of all shingles of both texts.
 

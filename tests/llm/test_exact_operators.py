@@ -204,6 +204,18 @@ def test_edited_copies_without_their_original_match_a_comparison_of_all_pairs(sp
     assert groups == groups_of_all_pairs(texts)
 
 
+def test_short_texts_match_a_comparison_of_all_pairs(spark):
+    rng = random.Random(8)
+    texts = {}
+    for size in [*range(8, 21)] * 10:
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(size)]
+        for text in (words, words[:-1], [*words[:-1], "other"]):
+            texts[len(texts)] = " ".join(text)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert groups == groups_of_all_pairs(texts)
+
+
 def test_awkward_rows_have_defined_results(awkward, nothing, spark):
     n = awkward.count()
     cleaned = line_dedup.drop_repeated_lines(awkward)
