@@ -37,7 +37,8 @@ RULES = (
 
 DAMPING = 0.85
 ROUNDS = 12
-_ABSOLUTE_LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+#: Links that name a host, with or without a scheme.
+_HOST_LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -63,9 +64,10 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
 
 def host_links(pages: DataFrame) -> DataFrame:
     """(source, target, n): links between different hosts, counted in every task first."""
-    targets = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_ABSOLUTE_LINK), F.lit(1))
+    targets = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_HOST_LINK), F.lit(1))
+    link = F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link"))
     return (pages.select(host_of(F.col("url")).alias("source"), F.explode(targets).alias("link"))
-            .select("source", host_of(F.col("link")).alias("target"))
+            .select("source", host_of(link).alias("target"))
             .where((F.col("source") != F.col("target")) & (F.col("source") != "") & (F.col("target") != ""))
             .groupBy("source", "target").agg(F.count("*").alias("n")))
 

@@ -85,6 +85,13 @@ def test_links_carry_trust_and_distrust(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_links_without_a_scheme_count(spark):
+    pages = spark.createDataFrame([
+        (1, "http://bad.net/a", ""), (2, "http://farm.com/a", "<a href='//bad.net/?from=http://farm.com/'>")],
+        "page_id long, url string, html string")
+    assert {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages).collect()} == {1: "block", 2: "block"}
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, small):
     docs = read_table(spark, small, "documents")
     kept = docs
