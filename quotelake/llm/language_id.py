@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.batches import bounded
@@ -126,11 +126,18 @@ class Model:
         return scores
 
 
+def _parts(word: Column) -> Column:
+    """A word's bytes in parts of ``PART``, as they are scored. Languages written without
+    spaces have hardly any shorter words."""
+    starts = F.sequence(F.lit(1), F.octet_length(word), F.lit(PART))
+    return F.transform(starts, lambda start: F.substring(word, start, F.lit(PART)))
+
+
 def fit(labelled: DataFrame, vocabulary: str | None = None, sample_docs: int = SAMPLE_DOCS) -> Model:
     """Learn from ``lang`` and ``text`` of up to ``sample_docs`` documents per language.
 
     Rows without a language or text teach nothing. The driver gets the sample's distinct
-    words with their counts."""
+    words, long ones in parts, with their counts."""
     pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -139,7 +146,9 @@ def fit(labelled: DataFrame, vocabulary: str | None = None, sample_docs: int = S
     words = (known.join(F.broadcast(chosen), "doc_id", "left_semi")
              .select("lang", F.explode(F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
                                                r"[\x20\x09-\x0D]+")).alias("word"))
-             .where(F.octet_length("word").between(1, PART)).groupBy("lang", "word").count().toPandas())
+             .where("word != ''").select("lang", F.explode(_parts(F.col("word").cast("binary"))).alias("word"))
+             .groupBy("lang", "word").count().toPandas())
+    words["word"] = words["word"].map(bytes)
     languages = sorted(words["lang"].unique())
     shape = (len(pieces) + 1, len(languages))
     probability = np.full(shape, 1 / len(pieces))
@@ -147,7 +156,7 @@ def fit(labelled: DataFrame, vocabulary: str | None = None, sample_docs: int = S
     if not len(words):
         return Model(languages, pieces, probability)
     table = words.pivot_table(index="word", columns="lang", values="count", fill_value=0)[languages]
-    spelled = [w.encode() for w in table.index]
+    spelled = list(table.index)
     lengths = np.array([len(w) for w in spelled])
     letters, starts = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(lengths) - lengths
     order = np.argsort(lengths, kind="stable")

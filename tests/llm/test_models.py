@@ -31,6 +31,17 @@ def test_held_out_languages_are_predicted(spark, large):
     assert (seen["lang"] == seen["lang_pred"]).mean() > 0.99
 
 
+def test_languages_without_spaces_are_learned(spark):
+    """The texts are characters drawn at random for the test, not real sentences."""
+    chance = random.Random(4)
+    draw = lambda letters: "".join(chance.choice(letters) for _ in range(60))
+    letters = {"ja": "あいうえおかきくけこさしすせそ", "th": "กขคงจชซญดตถทธน", "en": "abcdefgh "}
+    docs = spark.createDataFrame([(i, lang, draw(letters[lang])) for i, lang in enumerate([*letters] * 8)],
+                                 "doc_id long, lang string, text string")
+    model = language_id.fit(docs.where("doc_id < 15"))
+    assert language_id.identify(docs, model).where("lang_pred = lang").count() == docs.count()
+
+
 def test_word_probability_sums_over_all_segmentations():
     pieces = {b" ": 0.1, b"a": 0.2, b"b": 0.3, b" a": 0.15, b"ab": 0.25}
     hashes = np.array([h[0, 0] for p in pieces for n, h in language_id._substring_hashes(
