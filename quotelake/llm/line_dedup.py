@@ -40,6 +40,23 @@ def _bits(digests: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(digests), "<u8")[::2] % np.uint64(FILTER_BITS)
 
 
+def merged_filters(batches):
+    """The twice-seen bits of each segment. Rows (segment, once, twice) are taken one by one into
+    two filters of fixed size, however many tasks sent them."""
+    filters = {}
+    for batch in batches:
+        for segment, a, b in zip(batch.column("segment").to_pylist(), batch.column("once"), batch.column("twice")):
+            if segment not in filters:
+                filters[segment] = np.zeros(SEGMENT_BITS, bool), np.zeros(SEGMENT_BITS, bool)
+            once, twice = filters[segment]
+            a, b = np.frombuffer(a.as_buffer(), "<u4"), np.frombuffer(b.as_buffer(), "<u4")
+            twice[a[once[a]]] = True
+            twice[b] = True
+            once[a] = True
+    for segment, (_, twice) in filters.items():
+        yield pa.RecordBatch.from_pydict({"segment": [segment], "bits": [np.packbits(twice).tobytes()]})
+
+
 def twice_seen(texts: DataFrame, min_chars: int) -> np.ndarray:
     """The twice-seen filter over the lines of all documents, packed to bytes. What comes
     to the driver has the fixed size of the filter."""
@@ -56,17 +73,8 @@ def twice_seen(texts: DataFrame, min_chars: int) -> np.ndarray:
             a, b = ((x[x // SEGMENT_BITS == segment] % SEGMENT_BITS).astype("<u4").tobytes() for x in (once, twice))
             yield pa.RecordBatch.from_pydict({"segment": [int(segment)], "once": [a], "twice": [b]})
 
-    def merge(key, table):
-        once, twice = np.zeros(SEGMENT_BITS, bool), np.zeros(SEGMENT_BITS, bool)
-        for a, b in zip(table.column("once"), table.column("twice")):
-            a, b = np.frombuffer(a.as_py(), "<u4"), np.frombuffer(b.as_py(), "<u4")
-            twice[a[once[a]]] = True
-            twice[b] = True
-            once[a] = True
-        return pa.table({"segment": [key[0].as_py()], "bits": [np.packbits(twice).tobytes()]})
-
     merged = (texts.mapInArrow(local_filters, "segment long, once binary, twice binary")
-              .groupBy("segment").applyInArrow(merge, "segment long, bits binary"))
+              .repartition(FILTER_BITS // SEGMENT_BITS, "segment").mapInArrow(merged_filters, "segment long, bits binary"))
     packed = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in merged.collect():
         start = row["segment"] * SEGMENT_BITS // 8

@@ -56,6 +56,23 @@ def test_line_dedup_matches_a_count_of_all_lines(spark, small):
         assert r["kept_sha256"] == hashlib.sha256("\n".join(kept).encode()).hexdigest()
 
 
+def test_line_filters_are_merged_in_bounded_memory():
+    """What many tasks send for a segment is never held at once."""
+    import numpy as np
+    import pyarrow as pa
+    bits = np.arange(1 << 18, dtype="<u4").tobytes()
+    start, most = pa.total_allocated_bytes(), []
+
+    def sent():
+        for _ in range(40):
+            most.append(pa.total_allocated_bytes() - start)
+            yield pa.RecordBatch.from_pydict({"segment": [3], "once": [bits], "twice": [b""]})
+
+    merged, = line_dedup.merged_filters(sent())
+    found = np.unpackbits(np.frombuffer(merged.column("bits")[0].as_py(), np.uint8))
+    assert found[:1 << 18].all() and found.sum() == 1 << 18 and max(most) < 5 * len(bits)
+
+
 def test_contamination_matches_a_search_of_all_windows(spark, small):
     cut = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
     windows = collections.defaultdict(set)
