@@ -3,8 +3,9 @@
 Every JSON text is parsed once; fields are then read from the binary variant without
 parsing again. Text that is not exactly one JSON value gives NULL instead of an error,
 which is how corrupt lines and truncated page bodies are recognised. Spark's parsers
-ignore what follows the first value, so texts are parsed as the first of two elements of an
-array: anything more, or a bracket too many, changes the number of elements.
+ignore what follows the first value, so a text is parsed as the first of two elements of an
+array. The second is an end mark with the text's own hash, which no text can bring along:
+where anything follows the value, a bracket too many included, the mark isn't second.
 """
 
 from pyspark.sql import Column, SparkSession
@@ -17,27 +18,35 @@ def accept_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+_END = "quotelake:end"
+
+
 def _with_end(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",{}]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
 
-def _first_of_two(elements: Column) -> Column:
-    exact = F.filter(F.array(elements), lambda e: F.array_size(e) == 2)
-    return F.get(F.get(exact, F.lit(0)), F.lit(0))
+def _first_of_two(elements: Column, end_of, text: Column) -> Column:
+    """The first element, if the second and last is the end mark that ``end_of`` reads."""
+    whole = lambda e: (F.array_size(e) == 2) & (
+        F.try_variant_get(end_of(F.get(e, F.lit(1))), "$", "bigint") == F.xxhash64(text))
+    return F.get(F.get(F.filter(F.array(elements), whole), F.lit(0)), F.lit(0))
 
 
 def parse_json(text: Column) -> Column:
     """VARIANT of ``text``; NULL for NULL or text that is not one JSON value."""
-    return _first_of_two(F.try_variant_get(F.try_parse_json(_with_end(text)), "$", "array<variant>"))
+    elements = F.try_variant_get(F.try_parse_json(_with_end(text)), "$", "array<variant>")
+    return _first_of_two(elements, lambda e: F.try_variant_get(e, f"$['{_END}']", "variant"), text)
 
 
 def parse_envelope(text: Column) -> Column:
-    """STRUCT<data: ARRAY<VARIANT>, timestamp: VARIANT> of a JSON object; NULL for other text.
+    """STRUCT<data: ARRAY<VARIANT>, timestamp: VARIANT, ...> of a JSON object; NULL for other
+    text.
 
     ``data`` is NULL when missing or not an array. Every record is a VARIANT of its own, so
     the size limit of a VARIANT holds for records and not for the whole line."""
-    return _first_of_two(F.from_json(
-        _with_end(text), "array<struct<data:array<variant>,timestamp:variant>>", {"allowSingleQuotes": "false"}))
+    shape = f"array<struct<data:array<variant>,timestamp:variant,`{_END}`:variant>>"
+    elements = F.from_json(_with_end(text), shape, {"allowSingleQuotes": "false"})
+    return _first_of_two(elements, lambda e: e[_END], text)
 
 
 def array_elements(doc: Column, path: str = "$") -> Column:

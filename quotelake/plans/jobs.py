@@ -27,11 +27,19 @@ DEFAULT_DAY_FOLDER = "2024-06-14"
 
 # ---- raw zone -> price table -------------------------------------------------------
 
-def ingest_snapshot(spark: SparkSession, folder: str, day_folder: str = DEFAULT_DAY_FOLDER,
+def fullest_day_folder(lines: DataFrame) -> str | None:
+    """The day folder with most lines, of several the greatest; None without lines."""
+    row = lines.groupBy("dt").count().orderBy(F.desc("count"), F.desc("dt")).first()
+    return None if row is None else row["dt"]
+
+
+def ingest_snapshot(spark: SparkSession, folder: str, day_folder: str | None = None,
                     date_text: str | None = None, at: datetime.datetime | None = None) -> DataFrame:
-    """Load the lines of one day folder into a new price table under ``date_text``
-    (default: the folder value); returns the table's rows."""
-    lines = read_table(spark, folder, "raw_envelopes").where(F.col("dt") == F.lit(day_folder))
+    """Load the lines of one day folder (default: the fullest) into a new price table under
+    ``date_text`` (default: the folder value); returns the table's rows."""
+    lines = read_table(spark, folder, "raw_envelopes")
+    day_folder = fullest_day_folder(lines) if day_folder is None else day_folder
+    lines = lines.where(F.col("dt") == F.lit(day_folder))
     table = f"{unique_name('quotes')}.price_snapshots"
     L.ingest_snapshot(spark, lines, table, day_folder if date_text is None else date_text, at,
                       namespace_location=scratch_path(spark, "namespace"))
@@ -223,8 +231,8 @@ _LINE_ROWS_CTE = ELEMENTS_CTE + f"""
 _ROW_COLUMNS = "id, symbol, name, price_usd, market_cap, volume_24h, api_timestamp"
 
 INGEST_SNAPSHOT_SQL = _LINE_ROWS_CTE + f"""
-SELECT {_ROW_COLUMNS}, DATE '{DEFAULT_DAY_FOLDER}' AS ingestion_date
-FROM line_rows WHERE dt = '{DEFAULT_DAY_FOLDER}'
+SELECT {_ROW_COLUMNS}, {day_sql('dt')} AS ingestion_date FROM line_rows
+WHERE dt = (SELECT dt FROM raw_envelopes GROUP BY dt ORDER BY count(*) DESC, dt DESC LIMIT 1)
 """
 
 BACKFILL_RAW_ZONE_SQL = _LINE_ROWS_CTE + f"""

@@ -19,6 +19,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="quotelake-tests-")
     session = (SparkSession.builder.master("local[8]")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")

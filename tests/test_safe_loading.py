@@ -37,7 +37,8 @@ def ids_in(df):
 
 
 @pytest.mark.parametrize("text", ['{"data":[{"id":"a"}]}{"data":[{"id":"b"}]}', '{"data":[{"id":"a"}]},{"data":[]}',
-                                  '{"data":[{"id":"a"}]}]', '{"data":[{"id":"a"}]} x'])
+                                  '{"data":[{"id":"a"}]}]', '{"data":[{"id":"a"}]} x',
+                                  '{"data":[{"id":"a"}]},{"data":[{"id":"b"}]}]'])
 def test_text_after_the_object_sends_a_line_to_quarantine(spark, text):
     lines = lines_of(spark, text)
     assert quote_rows(lines, F.col("dt"), AT).count() == 0
@@ -58,8 +59,9 @@ def test_a_line_larger_than_a_variant_is_loaded(spark):
     assert quote_rows(lines, F.col("dt"), AT).groupBy("id").count().orderBy("id").collect() == [("a", 140), ("last", 1)]
 
 
-def test_text_after_the_array_makes_a_page_bad(spark):
-    rows = [(1, n, DAY, 200, body, 5) for n, body in enumerate(['[{"id":"a","id":"b"}]', '[{"id":"a"}] x'], 1)]
+@pytest.mark.parametrize("second", ['[{"id":"a"}] x', '[{"id":"a"}],[{"id":"b"}]] x', '[{"id":"a"}],{}]'])
+def test_text_after_the_array_makes_a_page_bad(spark, second):
+    rows = [(1, n, DAY, 200, body, 5) for n, body in enumerate(['[{"id":"a","id":"b"}]', second], 1)]
     pages = spark.createDataFrame(rows, "run_id long, page int, dt date, status int, body string, fetched_ms long")
     judged = judge_pages(pages).orderBy("page").select("kept", "reason").collect()
     assert judged == [(True, None), (False, "unparseable")]
