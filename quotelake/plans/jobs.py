@@ -224,18 +224,18 @@ _QUOTE_FIELDS = f"""json_extract_string(record, '$.id') AS id,
        {MEASURE_SQL.format(f='total_volume')} AS volume_24h"""
 
 # Every record of every raw line as a table row, with the line's path and folder value.
-_LINE_ROWS_CTE = ELEMENTS_CTE + f"""
+LINE_ROWS_CTE = ELEMENTS_CTE + f"""
 , line_rows AS (SELECT path, dt, {_QUOTE_FIELDS}, api_timestamp FROM elements)
 """
 
 _ROW_COLUMNS = "id, symbol, name, price_usd, market_cap, volume_24h, api_timestamp"
 
-INGEST_SNAPSHOT_SQL = _LINE_ROWS_CTE + f"""
+INGEST_SNAPSHOT_SQL = LINE_ROWS_CTE + f"""
 SELECT {_ROW_COLUMNS}, {day_sql('dt')} AS ingestion_date FROM line_rows
 WHERE dt = (SELECT dt FROM raw_envelopes GROUP BY dt ORDER BY count(*) DESC, dt DESC LIMIT 1)
 """
 
-BACKFILL_RAW_ZONE_SQL = _LINE_ROWS_CTE + f"""
+BACKFILL_RAW_ZONE_SQL = LINE_ROWS_CTE + f"""
 SELECT {_ROW_COLUMNS}, {day_sql('dt')} AS ingestion_date FROM line_rows
 """
 
@@ -245,7 +245,7 @@ SELECT count(*) AS row_count, count(*) AS stamped,
 FROM elements
 """
 
-LOAD_LANDED_RUNS_SQL = _LINE_ROWS_CTE + f"""
+LOAD_LANDED_RUNS_SQL = LINE_ROWS_CTE + f"""
 SELECT r.run_id, {_ROW_COLUMNS}, {day_sql('r.logical_date')} AS ingestion_date
 FROM fetch_runs r JOIN line_rows q ON q.path = r.raw_path
 """

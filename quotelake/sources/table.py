@@ -65,12 +65,8 @@ def append_missing(spark: SparkSession, df: DataFrame, table: str, at: datetime.
     are read; a write touches few days, so this stays small however large the table grows.
     """
     rows = _by_name(spark, df, table)
-    named = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
-    day = F.col(PARTITION_COLUMN)
-    where = day.isin([d for d in named if d is not None])
-    if None in named:
-        where = where | day.isNull()
-    there = spark.table(table).where(where & (F.col("ingestion_time") == F.lit(at)))
+    days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+    there = spark.table(table).where(of_days(days) & (F.col("ingestion_time") == F.lit(at)))
     return append_rows(spark, rows.exceptAll(there), table)
 
 
@@ -91,15 +87,81 @@ def replace_partition(spark: SparkSession, df: DataFrame, table: str, day: datet
     obs = Observation("replace")
     fields = [f for f in spark.table(table).schema.fields if f.name != PARTITION_COLUMN]
     rows = _by_name(spark, df, table).where(F.col(PARTITION_COLUMN) == F.lit(day))
-    path = f"{table_property(spark, table, 'Location')}/_replaced/{day.isoformat()}-{uuid.uuid4().hex}"
+    path = new_files_path(spark, table)
     (rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
      .observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.format(table_property(spark, table, "Provider")).save(path))
-    partition = f"PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')"
+    point_partition(spark, table, day, path)
+    return int(obs.get.get("rows", 0))
+
+
+def new_files_path(spark: SparkSession, table: str) -> str:
+    """An unused folder inside the table's location, for files that replace others."""
+    return f"{table_property(spark, table, 'Location')}/_replaced/{uuid.uuid4().hex}"
+
+
+def point_partition(spark: SparkSession, table: str, day: datetime.date | None, path: str) -> None:
+    """Make the files under ``path`` the ``ingestion_date = day`` partition, in one step of the
+    catalog. A day of None is the partition of rows without a date."""
+    value = "NULL" if day is None else f"DATE'{day.isoformat()}'"
+    partition = f"PARTITION ({PARTITION_COLUMN} = {value})"
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION '{path}'")
     spark.catalog.refreshTable(table)
-    return int(obs.get.get("rows", 0))
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, table: str, days: list[datetime.date | None]) -> None:
+    """Replace the partitions of ``days``, each of which ``df`` must have rows for.
+
+    One job writes all of them to a new folder. The catalog then takes them over day by day,
+    so a failure at any point leaves every day with either its old or its new rows."""
+    path = new_files_path(spark, table)
+    (_by_name(spark, df, table).hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN)
+     .format(table_property(spark, table, "Provider")).save(path))
+    for day in days:
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        point_partition(spark, table, day, f"{path}/{PARTITION_COLUMN}={folder}")
+
+
+def of_days(days: list[datetime.date | None]) -> Column:
+    """A partition filter for the given dates; None stands for rows without one."""
+    there = F.col(PARTITION_COLUMN).isin([d for d in days if d is not None])
+    return there | F.col(PARTITION_COLUMN).isNull() if None in days else there
+
+
+def file_sizes(rows: DataFrame) -> list[int]:
+    """Bytes of every file that ``rows`` are read from."""
+    files = rows.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return [r["file_size"] for r in files.collect()]
+
+
+def is_compact(sizes: list[int], file_bytes: int) -> bool:
+    """Whether all files but one are between a quarter and twice ``file_bytes`` in size, and
+    that one isn't larger."""
+    small = sum(size < file_bytes / 4 for size in sizes)
+    return small <= 1 and all(size <= 2 * file_bytes for size in sizes)
+
+
+def compact_partition(spark: SparkSession, table: str, day: datetime.date, file_bytes: int = 512 << 20) -> list[int]:
+    """Rewrite the partition of ``day`` into files of about ``file_bytes``; returns their sizes.
+
+    The number of files is planned from the stored bytes. Many small files may shrink when
+    they are written as a few large ones, so the new files are measured, and written again
+    with a better number if they miss the size. Only then does the catalog point to them: a
+    job that fails leaves the day as it was. A compact or empty partition isn't touched."""
+    rows = spark.table(table).where(F.col(PARTITION_COLUMN) == F.lit(day))
+    sizes, path = file_sizes(rows), None
+    while not is_compact(sizes, file_bytes):
+        files = max(1, round(sum(sizes) / file_bytes))
+        if path is not None and files == len(sizes):
+            break  # rows too large or uneven for a better division
+        path = new_files_path(spark, table)
+        provider = table_property(spark, table, "Provider")
+        rows.drop(PARTITION_COLUMN).repartition(files).write.format(provider).save(path)
+        sizes = file_sizes(spark.read.format(provider).load(path))
+    if path is not None:
+        point_partition(spark, table, day, path)
+    return sizes
 
 
 def scan_dates(prices: DataFrame, start: datetime.date | str | None = None,
@@ -135,6 +197,6 @@ def report_written(spark: SparkSession, counts: DataFrame, table: str, per: str,
 
 
 __all__ = [
-    "PRICE_COLUMNS", "append_missing", "append_rows", "ensure_namespace", "ensure_table", "replace_partition",
-    "report_written", "rows_written_per_date", "scan_dates", "table_columns", "table_property",
+    "PRICE_COLUMNS", "append_missing", "append_rows", "compact_partition", "ensure_namespace", "ensure_table",
+    "replace_partition", "replace_partitions", "report_written", "rows_written_per_date", "scan_dates", "table_columns", "table_property",
 ]

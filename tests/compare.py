@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["price_snapshots", "raw_envelopes", "api_pages", "fetch_runs"]
+TABLES = ["price_snapshots", "raw_envelopes", "api_pages", "fetch_runs", "events"]
 
 
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
