@@ -1,18 +1,19 @@
 """Near-duplicate documents by Order MinHash, with candidates verified by alignment.
 
 A text is a sequence of five-word shingles, each labelled with how often it has occurred
-before. Every one of ``SKETCHES`` hash functions picks the ``PICKS`` smallest shingles (for
-short texts also the ``FEW_PICKS`` smallest) and keeps them in text order, so two texts share a sketch only if they agree on content and
-order. Texts that share a sketch are aligned: runs of equal shingles near the diagonal are
-chained in order. They are linked if the aligned shingles are at least ``SIMILARITY`` of
-all shingles of both texts.
+before. Every one of ``SKETCHES`` hash functions picks the ``PICKS`` smallest shingles and keeps
+them in text order, so two texts share a sketch only if they agree on content and order.
+Texts that share a sketch are aligned: runs of equal shingles near the diagonal are chained in
+order, and the words between them compared in place. They are linked if the aligned words are
+at least ``SIMILARITY`` of all words of both texts. Shingles run over both ends of a text, so
+one rule fits texts of every length.
 """
 
 import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.batches import bounded, stored
@@ -21,75 +22,89 @@ from quotelake.sources.folder import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: At similarity 0.8 a sketch is shared with probability 0.8 ** 8 = 0.17, and one of 48
-#: with 0.9998 (0.9995 for texts of just over ``SHORT`` shingles). Texts that share half their
-#: shingles, such as a long common passage, share a sketch with probability 0.004.
+#: One changed word changes five shingles. Of texts with every tenth word changed half the
+#: shingles agree, or 0.42 of both texts' together. They share one of 48 sketches with
+#: probability 1 - (1 - 0.42 ** 3) ** 48 = 0.97; with every twentieth word changed it is above 0.9999.
 SKETCHES = 48
-PICKS = 8
-#: Eight picks nearly use up a short text, so that one edit changes most sketches. Texts of up
-#: to ``SHORT`` shingles also have sketches of fewer picks. The least likely pair, four of
-#: five shingles, shares one of those with probability 1 - 0.8 ** 48 = 0.99998.
-SHORT = 60
-FEW_PICKS = 4
+PICKS = 3
+#: Texts are aligned if so many of the shorter one's shingles are in the other.
+ANCHORS = 0.25
 #: Size of the filter that finds the texts of candidates.
 FILTER_BITS = 1 << 26
 #: Texts that a task holds to compare others with, and about how many pass by them.
-BLOCK = 64
+BLOCK = 256
 SLICE = 4096
 _FACTORS = np.random.default_rng(48).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def labelled_shingles(words: np.ndarray) -> np.ndarray:
-    """Shingle hashes in text order, each mixed with its number of earlier occurrences."""
-    plain = shingles(words, SHINGLE)
+    """Shingle hashes in text order, each mixed with its number of earlier occurrences. The
+    first ends with the first word, and the last starts with the last word."""
+    if not len(words):
+        return words.astype(np.uint64)
+    beyond = np.zeros(SHINGLE - 1, np.uint64)
+    plain = shingles(np.concatenate([beyond, words.astype(np.uint64), beyond]), SHINGLE)
     order = np.argsort(plain, kind="stable")
     ordered = plain[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     earlier = np.arange(len(plain)) - np.repeat(first, np.diff(first, append=len(plain)))
     out = plain.copy()
     out[order] = mix(ordered + earlier.astype(np.uint64))
     return out
 
 
-def _picked(labelled: np.ndarray, values: np.ndarray, picks: int) -> np.ndarray:
-    """One value for each row of ``values``, from the shingles with its smallest numbers."""
-    out = np.arange(SKETCHES, dtype=np.uint64) + np.uint64(picks << 32)
-    picks = min(picks, len(labelled))
-    chosen = np.argpartition(values, picks - 1, axis=1)[:, :picks]
-    chosen.sort(axis=1)  # text order
-    for k in range(picks):
-        out = mix(out + labelled[chosen[:, k]])
-    return out
-
-
 def sketch(labelled: np.ndarray) -> np.ndarray:
-    """One value for each hash function, and a second one for each if the text is short."""
+    """One value for each hash function, from the shingles with its smallest numbers."""
     if not len(labelled):
         return labelled
-    values = labelled * _FACTORS[:, None]
-    return np.concatenate([_picked(labelled, values, n) for n in ((PICKS, FEW_PICKS) if len(labelled) <= SHORT else (PICKS,))])
-
+    chosen = np.argpartition(labelled * _FACTORS[:, None], PICKS - 1, axis=1)[:, :PICKS]
+    chosen.sort(axis=1)  # text order
+    out = np.arange(SKETCHES, dtype=np.uint64)
+    for k in range(PICKS):
+        out = mix(out + labelled[chosen[:, k]])
+    return out
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles aligned in order, as a share of all shingles of both texts.
 
-    With at least ``least`` in common, texts can't be shifted by more than the band below.
-    Equal shingles on one diagonal form runs, and the best chain of runs is the alignment."""
+def _chain(at: np.ndarray, to: np.ndarray) -> list[tuple[int, int, int]]:
+    """(start in a, start in b, length) of runs of equal shingles that follow one another in
+    both texts, with most shingles in all."""
+    cuts = np.flatnonzero((np.diff(at) != 1) | (np.diff(to) != 1)) + 1
+    starts, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(at)]])
+    first, last, best, before = to[starts], to[ends - 1], ends - starts, np.full(len(starts), -1)
+    for k in range(1, len(starts)):
+        reached = np.where(last[:k] < first[k], best[:k], 0)
+        if (top := int(reached.argmax())) >= 0 and reached[top]:
+            best[k] += reached[top]
+            before[k] = top
+    runs, k = [], int(best.argmax())
+    while k >= 0:
+        runs.append((int(at[starts[k]]), int(to[starts[k]]), int(ends[k] - starts[k])))
+        k = int(before[k])
+    return runs[::-1]
+
+
+def aligned_similarity(a: np.ndarray, b: np.ndarray, marks_a: np.ndarray, marks_b: np.ndarray,
+                       least: float = SIMILARITY) -> float:
+    """Words of ``a`` and ``b`` aligned in order, as a share of all words of both.
+
+    ``marks`` are their labelled shingles. With at least ``least`` in common, texts can't be
+    shifted by more than the band below."""
     if min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
-    _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    _, at, to = np.intersect1d(marks_a, marks_b, assume_unique=True, return_indices=True)
     near = np.abs(at - to) <= (1 - least) / least * max(len(a), len(b)) + 1
-    order = np.argsort(at[near])
-    at, to = at[near][order], to[near][order]
-    if len(at) < least / (1 + least) * (len(a) + len(b)):
+    if near.sum() < ANCHORS * min(len(marks_a), len(marks_b)):
         return 0.0
-    cuts = np.flatnonzero((np.diff(at) != 1) | (np.diff(to) != 1)) + 1
-    starts, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(at)]])
-    best = np.zeros(len(starts))  # aligned shingles in the best chain that ends with each run
-    for k, (s, e) in enumerate(zip(starts, ends)):
-        before = to[ends[:k] - 1] < to[s]
-        best[k] = e - s + (best[:k][before].max() if before.any() else 0)
-    common = best.max()
+    order = np.argsort(at[near])
+    common, i, j = 0, 0, 0  # aligned words, and where each text is aligned up to
+    for start, other, n in [*_chain(at[near][order], to[near][order]), (len(marks_a), len(marks_b), 0)]:
+        # A run of shingles covers the words from its first shingle's first to its last one's last.
+        x, y = min(max(start - SHINGLE + 1, 0), len(a)), min(max(other - SHINGLE + 1, 0), len(b))
+        gap = min(x - i, y - j)
+        if gap > 0:  # words between runs, compared from the left or from the right
+            common += max(np.count_nonzero(a[i:i + gap] == b[j:j + gap]), np.count_nonzero(a[x - gap:x] == b[y - gap:y]))
+        i, j, covered = min(start + n, len(a)), min(other + n, len(b)), min(gap, 0)
+        common += max(min(i - x, j - y) + covered, 0) if n else 0
     return float(common / (len(a) + len(b) - common))
 
 
@@ -112,8 +127,8 @@ def _filter_bit(doc_id) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
 
 
-def _shingled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, shingles): labelled shingles as 32-bit numbers, to compare texts by.
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, words): the texts to compare, as 32-bit numbers of their words.
 
     A bit filter of fixed size over the wanted ids picks documents where they are read, so
     no text is shuffled. It lets a few others through, which find no partner later."""
@@ -130,30 +145,34 @@ def _shingled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             bit = batch.column("bit").to_numpy()
             batch = batch.filter(pa.array(shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([
-                    (labelled_shingles(t) >> np.uint64(32)).astype("<u4").tobytes()
-                    for t in hashed_words(batch.column("text"), lower=True)], pa.binary())],
-                ["doc_id", "shingles"])
+                [batch.column("doc_id"), pa.array([(t >> np.uint64(32)).astype("<u4").tobytes()
+                                                   for t in hashed_words(batch.column("text"), lower=True)], pa.binary())],
+                ["doc_id", "words"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").withColumn("bit", _filter_bit("doc_id")).mapInArrow(
-        cut, "doc_id long, shingles binary")
+        cut, "doc_id long, words binary")
 
 
-def _in_order(stored_shingles: bytes) -> np.ndarray:
-    """Distinct shingles in text order."""
-    values, first = np.unique(np.frombuffer(stored_shingles, "<u4"), return_index=True)
-    return values[np.argsort(first)]
+def _read(words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a text and its labelled shingles."""
+    numbers = np.frombuffer(words, "<u4")
+    return numbers, labelled_shingles(numbers)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) that are similar enough. The side with many partners comes last,
     so its text is copied inside the join and never shuffled more than once."""
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"text_{name}"))
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("words").alias(f"text_{name}"))
 
     def compare(batches):
+        last = None, None
         for batch in batches:
-            similar = [aligned_similarity(_in_order(x.as_py()), _in_order(y.as_py()), least) >= least
-                       for x, y in zip(batch.column("text_a"), batch.column("text_b"))]
+            similar = []
+            for x, y in zip(batch.column("text_a"), batch.column("text_b")):
+                if (text := x.as_py()) != last[0]:
+                    last = text, _read(text)
+                (a, marks_a), (b, marks_b) = last[1], _read(y.as_py())
+                similar.append(aligned_similarity(a, b, marks_a, marks_b, least) >= least)
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(
@@ -164,32 +183,32 @@ def components(links: DataFrame) -> DataFrame:
     """(doc_id, group_id) of linked documents: the smallest doc_id that links lead to.
 
     Every round takes the smallest label among neighbours and then that label's own label,
-    so long chains shrink quickly."""
+    so long chains shrink quickly. Changes are counted while a round's labels are written."""
     edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(edges.groupBy(F.col("a").alias("doc_id")).agg(
-        F.least(F.min("b"), F.first("a")).alias("group_id")), "labels")
-    while True:
-        near = (edges.join(labels, edges["b"] == labels["doc_id"]).groupBy("a").agg(F.min("group_id").alias("_near")))
+    labels = edges.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.first("a")).alias("group_id"))
+    labels, changed = stored(labels, "labels"), 1
+    while changed:
+        near = edges.join(labels, edges["b"] == labels["doc_id"]).groupBy("a").agg(F.min("group_id").alias("_near"))
         step = labels.join(near, labels["doc_id"] == near["a"]).select(
             "doc_id", F.col("group_id").alias("_old"), F.least("group_id", "_near").alias("_new"))
         jump = labels.select(F.col("doc_id").alias("_new"), F.col("group_id").alias("_next"))
-        step = stored(step.join(jump, "_new").select("doc_id", "_old", F.least("_new", "_next").alias("group_id")), "labels")
-        labels = step.select("doc_id", "group_id")
-        if step.where(F.col("_old") != F.col("group_id")).isEmpty():
-            return labels
+        step = step.join(jump, "_new").select("doc_id", "_old", F.least("_new", "_next").alias("group_id"))
+        round_ = Observation()
+        labels = stored(step.observe(round_, F.count_if(F.col("_old") != F.col("group_id")).alias("changed"))
+                        .select("doc_id", "group_id"), "labels")
+        changed = round_.get.get("changed", 0)
+    return labels
 
 
 def _with_centres(members: DataFrame) -> DataFrame:
-    """(doc_id, sketch, centre, drawn) of every sketch that several texts share. Its centre is
-    the text that meets most others over all its sketches, such as the original of edited
-    copies; ``drawn`` is any of its texts, chosen by hash."""
+    """(doc_id, sketch, centre) of every sketch that several texts share. Its centre is the text
+    that meets most others over all its sketches, such as the original of edited copies."""
     sizes = members.groupBy("sketch").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(members.join(sizes, "sketch"), "shared-sketches")
     met = shared.groupBy("doc_id").agg(F.sum("size").alias("met"))
     centres = shared.join(met, "doc_id").groupBy("sketch").agg(
-        F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"),
-        F.max_by("doc_id", F.xxhash64("doc_id", "sketch")).alias("drawn"))
-    return stored(shared.join(centres, "sketch").select("doc_id", "sketch", "centre", "drawn"), "centred-sketches")
+        F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
+    return stored(shared.join(centres, "sketch").select("doc_id", "sketch", "centre"), "centred-sketches")
 
 
 def _grouped(rows: DataFrame, groups: DataFrame, doc: str, name: str) -> DataFrame:
@@ -222,59 +241,95 @@ def _cells(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return held.union(passing)
 
 
+class Held:
+    """Texts of one cell that others are compared with, and an index of all their shingles."""
+
+    def __init__(self):
+        self.rows, self.index = [], None
+
+    def sharing(self, marks: np.ndarray) -> list[int]:
+        """The numbers of the texts held that share enough shingles with one of those ``marks``."""
+        if self.index is None:
+            sizes = np.array([len(marks) for _, _, marks in self.rows], np.int64)
+            values = np.concatenate([np.zeros(0, np.uint64), *(marks for _, _, marks in self.rows)])
+            order = np.argsort(values)
+            self.index = values[order], np.repeat(np.arange(len(sizes)), sizes)[order], sizes
+        values, owners, sizes = self.index
+        low, high = np.searchsorted(values, marks, "left"), np.searchsorted(values, marks, "right")
+        n = high - low
+        hits = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        shared = np.bincount(owners[hits], minlength=len(sizes))
+        return np.flatnonzero((shared > 0) & (shared >= ANCHORS * np.minimum(sizes, len(marks)))).tolist()
+
+
 def _links_across_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) that join all groups with similar texts in a common sketch. Two groups
-    that a link has joined aren't compared again by the same task."""
+    """Links (a, b) between groups with similar texts in a common sketch. Two groups that a
+    link has joined aren't compared again by the same task."""
 
     def compare(batches):
-        joined, cell, held = {}, None, []
+        joined, cell, held, complete = {}, (None, None, None), Held(), True
 
         def top(group):
             while (above := joined.get(group, group)) != group:
                 joined[group] = group = joined.get(above, above)
             return group
 
-        for batch in bounded(batches, "shingles"):
+        def compared(row, most):
+            """Links of a text with the first ``most`` texts held."""
+            group, words, marks = row
+            for k in held.sharing(marks):
+                other, its_words, its_marks = held.rows[k]
+                if k < most and top(group) != top(other) and aligned_similarity(words, its_words, marks, its_marks, least) >= least:
+                    joined[top(group)] = top(other)
+                    yield group, other
+
+        def among_held():
+            # Texts held meet one another in the cell's first slice only.
+            return [link for k, row in enumerate(held.rows) for link in compared(row, k)] if cell[2] == 0 else []
+
+        def in_batch(links):
+            return pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+        for batch in bounded(batches, "words"):
             links = []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("sketch", "block", "slice", "held", "doc_id", "group_id", "shingles"))):
-                (_, _, part, holds, doc_id, group), text = row[:6], None
-                if row[:3] != cell:
-                    cell, held = row[:3], []
-                for other, its_group, its_text in held if not holds or part == 0 else ():
-                    if top(group) != top(its_group):
-                        text = _in_order(row[6]) if text is None else text
-                        if aligned_similarity(its_text, text, least) >= least:
-                            links.append((other, doc_id))
-                            joined[top(group)] = top(its_group)
+            for *key, holds, group, words in zip(*(batch.column(c).to_pylist() for c in (
+                    "sketch", "block", "slice", "held", "group_id", "words"))):
+                if not complete and (key != cell or not holds):
+                    links += among_held()
+                    complete = True
+                if key != cell:
+                    cell, held = key, Held()
+                row = group, *_read(words)
                 if holds:
-                    held.append((doc_id, group, _in_order(row[6]) if text is None else text))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+                    held.rows.append(row)
+                    complete = False
+                else:
+                    links += compared(row, len(held.rows))
+            yield in_batch(links)
+        if not complete:
+            yield in_batch(among_held())
 
     cell = ["sketch", "block", "slice"]
     return (_cells(shared, groups).join(texts, "doc_id").repartition(*cell).sortWithinPartitions(*cell, F.desc("held"))
-            .select(*cell, "held", "doc_id", "group_id", "shingles").mapInArrow(compare, "a long, b long"))
+            .select(*cell, "held", "group_id", "words").mapInArrow(compare, "a long, b long"))
 
 
 def _linked_groups(members: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     """(doc_id, group_id) of linked texts.
 
-    The texts of a sketch are compared with its centre, then those in other groups with a
-    drawn text. That joins most of a large family at a cost that grows with its size only.
-    What still shares a sketch but no group is then compared text by text."""
+    The texts of a sketch are compared with its centre. That joins most of a large family at a
+    cost that grows with its size only. What still shares a sketch but no group is then
+    compared text by text, which gives links between groups."""
     shared = _with_centres(members)
-    texts = stored(_shingled(docs, shared.select("doc_id").distinct()).dropDuplicates(["doc_id"]), "candidate-texts")
+    texts = stored(_texts(docs, shared.select("doc_id").distinct()), "candidate-texts")
     pairs = shared.where("doc_id != centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(_verified(pairs, texts, least), "links-of-centres")
-    groups = components(links)
-    apart = _grouped(_grouped(shared, groups, "doc_id", "_mine"), groups, "drawn", "_its").where("_mine != _its")
-    pairs = apart.select(F.col("drawn").alias("a"), F.col("doc_id").alias("b")).distinct()
-    for find in (lambda: _verified(pairs, texts, least), lambda: _links_across_groups(shared, groups, texts, least)):
-        found = stored(find(), "links-across-groups")
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = components(links)
-    return groups
+    groups = components(_verified(pairs, texts, least))
+    links = stored(_links_across_groups(shared, groups, texts, least), "links-across-groups")
+    if links.isEmpty():
+        return groups
+    apart = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    both = groups.union(apart.join(groups, "doc_id", "left_anti").select("doc_id", F.col("doc_id").alias("group_id")))
+    return _grouped(both.withColumnRenamed("group_id", "_mine"), components(links), "_mine", "group_id").drop("_mine")
 
 
 def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -286,12 +341,11 @@ def near_duplicate_groups(docs: DataFrame, least: float = SIMILARITY) -> DataFra
     share a sketch are compared until they are in one group or all differ. Rows that share a
     doc_id are one document; a null doc_id only has the group of equal texts."""
     described = stored(_sketched(docs), "sketches")
-    originals = stored(described.groupBy("words").agg(F.min("doc_id").alias("original")), "originals")
-    sketches = (described.join(originals, "words").where(F.col("doc_id") == F.col("original"))
-                .select("doc_id", "sketches"))
-    members = stored(sketches, "original-sketches").select("doc_id", F.explode("sketches").alias("sketch"))
+    originals = stored(described.groupBy("words").agg(
+        F.min("doc_id").alias("original"), F.first("sketches").alias("sketches")), "originals")
+    members = originals.where("original IS NOT NULL").select(F.col("original").alias("doc_id"), F.explode("sketches").alias("sketch"))
     groups = _linked_groups(members, docs, least).withColumnRenamed("doc_id", "original")
-    return (described.select("doc_id", "words").join(originals, "words")
+    return (described.select("doc_id", "words").join(originals.select("words", "original"), "words")
             .join(groups, "original", "left")
             .select("doc_id", F.coalesce("group_id", "original").alias("group_id")))
 

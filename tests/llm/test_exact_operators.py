@@ -174,33 +174,80 @@ def test_edited_copies_are_grouped_through_their_original(spark):
     assert {r["doc_id"]: r["group_id"] for r in groups.collect()} == {d: 0 for d in range(400)} | {1000: 1000}
 
 
-def groups_of_all_pairs(texts):
-    sets = {}
-    for doc_id, text in texts.items():
-        found = text.lower().split()
-        sets[doc_id] = {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))}
-    parent = {d: d for d in sets}
+def word_similarity(a, b):
+    """The longest common subsequence of two lists of words as a share of all their words."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1] / (len(a) + len(b) - row[-1])
+
+
+def groups_of_all_pairs(texts, linked):
+    """Groups by comparing all pairs of texts with ``linked``."""
+    parent = {d: d for d in texts}
 
     def top(x):
         while parent[x] != x:
             x = parent[x]
         return x
 
-    ids = sorted(sets, key=lambda d: len(sets[d]))
+    ids = sorted(texts, key=lambda d: len(texts[d]))
     for i, a in enumerate(ids):
         for b in ids[i + 1:]:
-            if len(sets[a]) < 0.8 * len(sets[b]):
+            if len(texts[a]) < 0.8 * len(texts[b]):
                 break
-            common = len(sets[a] & sets[b])
-            if common >= 0.8 * (len(sets[a]) + len(sets[b]) - common):
+            if top(a) != top(b) and linked(texts[a], texts[b]):
                 parent[max(top(a), top(b))] = min(top(a), top(b))
-    return {d: top(d) for d in sets}
+    return {d: top(d) for d in texts}
+
+
+def split(texts):
+    return {d: t.lower().split() for d, t in texts.items()}
+
+
+def shingle_sets_agree(a, b):
+    a, b = ({tuple(x[i:i + 5]) for i in range(max(1, len(x) - 4))} for x in (a, b))
+    return len(a & b) >= 0.8 * len(a | b)
+
+
+def shares_words(a, b):
+    """Whether texts may be similar: a bound on the words that they can have in common."""
+    common = sum((collections.Counter(a) & collections.Counter(b)).values())
+    return common >= 0.8 * (len(a) + len(b) - common)
 
 
 def test_near_duplicates_match_a_comparison_of_all_pairs(spark, small):
     docs = read_table(spark, small, "documents").where("text is not null")
+    texts = split(texts_of(docs))
     groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert groups == groups_of_all_pairs(texts_of(docs))
+    # No pair of texts whose shingles agree is lost, ...
+    for doc_id, group in groups_of_all_pairs(texts, shingle_sets_agree).items():
+        assert groups[doc_id] == groups[group]
+    # ... hardly any pair whose words do, and nothing else is joined.
+    want = groups_of_all_pairs(texts, lambda a, b: a == b or shares_words(a, b) and word_similarity(a, b) >= 0.8)
+    joined = [d for d, group in want.items() if group != d]
+    assert sum(groups[d] == groups[want[d]] for d in joined) >= 0.97 * len(joined) > 0
+    assert all(want[d] == want[group] for d, group in groups.items())
+
+
+def edited_copies(rng, size, n, places):
+    original = [f"w{rng.randrange(10 ** 6)}" for _ in range(size)]
+    for _ in range(n):
+        words = list(original)
+        for place in rng.sample(range(size), places):
+            words[place] = rng.choice([f"x{rng.randrange(10 ** 9)}", "", f"{words[place]} x{rng.randrange(10 ** 9)}"])
+        yield " ".join(words)
+
+
+def test_copies_with_every_twentieth_word_changed_are_found(spark):
+    rng = random.Random(3)
+    texts = [t for size in (40, 100, 300, 1500) for _ in range(30) for t in edited_copies(rng, size, 2, size // 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert all(group in (d, d - d % 2) for d, group in groups.items())
+    assert sum(groups[d] == d - 1 for d in range(1, len(texts), 2)) >= 0.95 * len(texts) / 2
 
 
 def test_edited_copies_without_their_original_match_a_comparison_of_all_pairs(spark, monkeypatch):
@@ -208,17 +255,12 @@ def test_edited_copies_without_their_original_match_a_comparison_of_all_pairs(sp
     monkeypatch.setattr(near_duplicates, "SLICE", 50)  # several slices and blocks for a sketch
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     rng = random.Random(5)
-    texts = {}
-    for family, size in enumerate((400, 200)):
-        original = [f"w{rng.randrange(10 ** 6)}" for _ in range(300)]
-        for _ in range(size):
-            words = list(original)
-            for place in rng.sample(range(300), 4):
-                words[place] = f"x{rng.randrange(10 ** 9)}"
-            texts[len(texts)] = " ".join(words)
+    texts = dict(enumerate(t for n in (80, 40) for t in edited_copies(rng, 120, n, 8)))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert groups == groups_of_all_pairs(texts)
+    want = groups_of_all_pairs(split(texts), lambda a, b: shares_words(a, b) and word_similarity(a, b) >= 0.8)
+    assert all(want[d] == want[group] for d, group in groups.items())
+    assert len(set(groups.values())) <= 1.1 * len(set(want.values()))
 
 
 def test_short_texts_match_a_comparison_of_all_pairs(spark):
@@ -230,7 +272,8 @@ def test_short_texts_match_a_comparison_of_all_pairs(spark):
             texts[len(texts)] = " ".join(text)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
-    assert groups == groups_of_all_pairs(texts)
+    want = groups_of_all_pairs(split(texts), lambda a, b: shares_words(a, b) and word_similarity(a, b) >= 0.8)
+    assert sum(groups[d] != group for d, group in want.items()) <= 0.02 * len(texts)
 
 
 def test_awkward_rows_have_defined_results(awkward, nothing, spark):
