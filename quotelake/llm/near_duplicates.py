@@ -27,8 +27,6 @@ SIMILARITY = 0.8
 #: probability 1 - (1 - 0.42 ** 3) ** 48 = 0.97; with every twentieth word changed it is above 0.9999.
 SKETCHES = 48
 PICKS = 3
-#: Texts are aligned if so many of the shorter one's shingles are in the other.
-ANCHORS = 0.25
 #: Size of the filter that finds the texts of candidates.
 FILTER_BITS = 1 << 26
 #: Texts that a task holds to compare others with, and about how many pass by them.
@@ -37,31 +35,33 @@ SLICE = 4096
 _FACTORS = np.random.default_rng(48).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def labelled_shingles(words: np.ndarray) -> np.ndarray:
-    """Shingle hashes in text order, each mixed with its number of earlier occurrences. The
-    first ends with the first word, and the last starts with the last word."""
-    if not len(words):
-        return words.astype(np.uint64)
-    beyond = np.zeros(SHINGLE - 1, np.uint64)
-    plain = shingles(np.concatenate([beyond, words.astype(np.uint64), beyond]), SHINGLE)
-    order = np.argsort(plain, kind="stable")
-    ordered = plain[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    earlier = np.arange(len(plain)) - np.repeat(first, np.diff(first, append=len(plain)))
-    out = plain.copy()
-    out[order] = mix(ordered + earlier.astype(np.uint64))
+def labelled(values: np.ndarray) -> np.ndarray:
+    """Hashes of numbers in their order, each mixed with how often it has occurred before."""
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+    earlier = np.arange(len(values)) - np.repeat(first, np.diff(first, append=len(values)))
+    out = np.empty(len(values), np.uint64)
+    out[order] = mix(ordered.astype(np.uint64) + (earlier.astype(np.uint64) << np.uint64(32)))
     return out
 
 
-def sketch(labelled: np.ndarray) -> np.ndarray:
-    """One value for each hash function, from the shingles with its smallest numbers."""
-    if not len(labelled):
-        return labelled
-    chosen = np.argpartition(labelled * _FACTORS[:, None], PICKS - 1, axis=1)[:, :PICKS]
+def labelled_shingles(words: np.ndarray) -> np.ndarray:
+    """Labelled hashes of a text's shingles. The first ends with the first word, and the last
+    starts with the last word."""
+    beyond = np.zeros(SHINGLE - 1 if len(words) else 0, np.uint64)
+    return labelled(shingles(np.concatenate([beyond, words.astype(np.uint64), beyond]), SHINGLE))
+
+
+def sketch(marks: np.ndarray) -> np.ndarray:
+    """One value for each hash function, from the labelled shingles with its smallest numbers."""
+    if not len(marks):
+        return marks
+    chosen = np.argpartition(marks * _FACTORS[:, None], PICKS - 1, axis=1)[:, :PICKS]
     chosen.sort(axis=1)  # text order
     out = np.arange(SKETCHES, dtype=np.uint64)
     for k in range(PICKS):
-        out = mix(out + labelled[chosen[:, k]])
+        out = mix(out + marks[chosen[:, k]])
     return out
 
 
@@ -83,17 +83,15 @@ def _chain(at: np.ndarray, to: np.ndarray) -> list[tuple[int, int, int]]:
     return runs[::-1]
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, marks_a: np.ndarray, marks_b: np.ndarray,
-                       least: float = SIMILARITY) -> float:
-    """Words of ``a`` and ``b`` aligned in order, as a share of all words of both.
-
-    ``marks`` are their labelled shingles. With at least ``least`` in common, texts can't be
-    shifted by more than the band below."""
+def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
+    """Words of ``a`` and ``b`` aligned in order, as a share of all words of both. With at least
+    ``least`` in common, texts can't be shifted by more than the band below."""
     if min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
+    marks_a, marks_b = labelled_shingles(a), labelled_shingles(b)
     _, at, to = np.intersect1d(marks_a, marks_b, assume_unique=True, return_indices=True)
     near = np.abs(at - to) <= (1 - least) / least * max(len(a), len(b)) + 1
-    if near.sum() < ANCHORS * min(len(marks_a), len(marks_b)):
+    if not near.any():
         return 0.0
     order = np.argsort(at[near])
     common, i, j = 0, 0, 0  # aligned words, and where each text is aligned up to
@@ -153,26 +151,15 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         cut, "doc_id long, words binary")
 
 
-def _read(words: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The words of a text and its labelled shingles."""
-    numbers = np.frombuffer(words, "<u4")
-    return numbers, labelled_shingles(numbers)
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) that are similar enough. The side with many partners comes last,
     so its text is copied inside the join and never shuffled more than once."""
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("words").alias(f"text_{name}"))
 
     def compare(batches):
-        last = None, None
         for batch in batches:
-            similar = []
-            for x, y in zip(batch.column("text_a"), batch.column("text_b")):
-                if (text := x.as_py()) != last[0]:
-                    last = text, _read(text)
-                (a, marks_a), (b, marks_b) = last[1], _read(y.as_py())
-                similar.append(aligned_similarity(a, b, marks_a, marks_b, least) >= least)
+            similar = [aligned_similarity(*(np.frombuffer(t.as_buffer(), "<u4") for t in pair), least) >= least
+                       for pair in zip(batch.column("text_a"), batch.column("text_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(
@@ -242,15 +229,16 @@ def _cells(shared: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 class Held:
-    """Texts of one cell that others are compared with, and an index of all their shingles."""
+    """Texts of one cell that others are compared with, and an index of all their words."""
 
-    def __init__(self):
-        self.rows, self.index = [], None
+    def __init__(self, least: float):
+        self.share, self.rows, self.index = least / (1 + least), [], None
 
-    def sharing(self, marks: np.ndarray) -> list[int]:
-        """The numbers of the texts held that share enough shingles with one of those ``marks``."""
+    def possible(self, words: np.ndarray, marks: np.ndarray) -> list[int]:
+        """The numbers of the texts held that have enough words in common with a text, in any
+        order, to be similar. ``marks`` are the text's labelled words."""
         if self.index is None:
-            sizes = np.array([len(marks) for _, _, marks in self.rows], np.int64)
+            sizes = np.array([len(words) for _, words, _ in self.rows], np.int64)
             values = np.concatenate([np.zeros(0, np.uint64), *(marks for _, _, marks in self.rows)])
             order = np.argsort(values)
             self.index = values[order], np.repeat(np.arange(len(sizes)), sizes)[order], sizes
@@ -258,8 +246,8 @@ class Held:
         low, high = np.searchsorted(values, marks, "left"), np.searchsorted(values, marks, "right")
         n = high - low
         hits = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
-        shared = np.bincount(owners[hits], minlength=len(sizes))
-        return np.flatnonzero((shared > 0) & (shared >= ANCHORS * np.minimum(sizes, len(marks)))).tolist()
+        common = np.bincount(owners[hits], minlength=len(sizes))
+        return np.flatnonzero(common >= self.share * (sizes + len(words))).tolist()
 
 
 def _links_across_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -267,7 +255,7 @@ def _links_across_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame,
     link has joined aren't compared again by the same task."""
 
     def compare(batches):
-        joined, cell, held, complete = {}, (None, None, None), Held(), True
+        joined, cell, held, complete = {}, (None, None, None), Held(least), True
 
         def top(group):
             while (above := joined.get(group, group)) != group:
@@ -277,9 +265,9 @@ def _links_across_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame,
         def compared(row, most):
             """Links of a text with the first ``most`` texts held."""
             group, words, marks = row
-            for k in held.sharing(marks):
-                other, its_words, its_marks = held.rows[k]
-                if k < most and top(group) != top(other) and aligned_similarity(words, its_words, marks, its_marks, least) >= least:
+            for k in held.possible(words, marks):
+                other, its_words, _ = held.rows[k]
+                if k < most and top(group) != top(other) and aligned_similarity(words, its_words, least) >= least:
                     joined[top(group)] = top(other)
                     yield group, other
 
@@ -298,8 +286,9 @@ def _links_across_groups(shared: DataFrame, groups: DataFrame, texts: DataFrame,
                     links += among_held()
                     complete = True
                 if key != cell:
-                    cell, held = key, Held()
-                row = group, *_read(words)
+                    cell, held = key, Held(least)
+                words = np.frombuffer(words, "<u4")
+                row = group, words, labelled(words)
                 if holds:
                     held.rows.append(row)
                     complete = False
