@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import decontamination, language_id, line_dedup, near_duplicates, packing
-from quotelake.llm.batches import stored
+from quotelake.llm.batches import put_back, set_apart, stored
 from quotelake.sources.folder import read_table
 
 
@@ -19,14 +19,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Keep documents in a language that the labelled ones teach; a missing label is
     filled in. Texts without a letter are in none."""
     model = language_id.fit(docs)
-    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language_id.identify(set_apart(docs), model).where(F.col("lang_pred") != language_id.UNKNOWN)
+    known = F.coalesce(F.col("others.lang"), F.col("lang_pred"))
+    return put_back(found.withColumn("others", F.col("others").withField("lang", known)), docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take lines that many documents share out of all but one of them."""
-    return (line_dedup.drop_repeated_lines(docs)
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    cleaned = line_dedup.drop_repeated_lines(set_apart(docs))
+    n_chars = F.length("text").cast("long")
+    return put_back(cleaned.withColumn("others", F.col("others").withField("n_chars", n_chars)), docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +40,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    compared = decontamination.contamination(docs, read_table(spark, folder, "benchmark"))
-    return compared.where(F.size("hits") == 0).select(docs.columns)
+    compared = decontamination.contamination(set_apart(docs), read_table(spark, folder, "benchmark"))
+    return put_back(compared.where(F.size("hits") == 0), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.sources.workspace import scratch_path
 
@@ -26,6 +27,18 @@ def bounded(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns in one, so that none of a caller's columns can have
+    the name of one that an operator uses inside."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
+def put_back(df: DataFrame, columns: list[str], *more: str) -> DataFrame:
+    """The given ``columns`` as they were before ``set_apart``, with the text as it is now, and
+    ``more`` columns of ``df`` after them."""
+    return df.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in columns], *more)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write the rows once to the shared scratch folder and read them back: cuts lineage,
     and a lost executor costs no recomputation of what came before."""

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import bounded, stored
+from quotelake.llm.batches import bounded, put_back, set_apart, stored
 from quotelake.llm.words import ALPHANUMERIC, hashed_words
 from quotelake.sources.folder import read_table
 
@@ -131,14 +131,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW) ->
     an item_id count as hits but aren't listed."""
     size = benchmark.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = -(-size // BLOCK_BYTES) or 1
-    out = docs.drop("n_words", "hits", "items").withColumns(
+    columns = [c for c in docs.columns if c not in ("n_words", "hits", "items")]
+    out = set_apart(docs.select(columns)).withColumns(
         {"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<struct<start:int,end:int>>"),
          "items": F.array().cast("array<string>")})
     for block in range(blocks):
         part = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         items = [tuple(r) for r in part.select("item_id", "text").distinct().collect()]
         out = _compare(out, _block_hits(docs, items, width), items, width)
-    return out
+    return put_back(out, columns, "n_words", "hits", "items")
 
 
 def _compare(docs: DataFrame, candidates: DataFrame, items: list[tuple], width: int) -> DataFrame:

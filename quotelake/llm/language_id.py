@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import bounded
+from quotelake.llm.batches import bounded, put_back, set_apart
 from quotelake.llm.labelled import held_out
 from quotelake.llm.words import hashed_words, mix
 from quotelake.sources.folder import read_table
@@ -174,7 +174,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     Null texts and texts without a letter, or a model without languages, give ``und``
     with score 0. Columns of those names are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score")
+    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    docs = set_apart(docs.select(columns))
 
     def score(batches):
         model = shared.value
@@ -196,7 +197,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("_letters", has_letter).mapInArrow(score, schema)
+    return put_back(docs.withColumn("_letters", has_letter).mapInArrow(score, schema), columns, "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.batches import bounded, stored
+from quotelake.llm.batches import bounded, put_back, set_apart, stored
 from quotelake.sources.folder import read_table
 
 MIN_CHARS = 20
@@ -118,16 +118,17 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: i
     that loses all its lines stays as an empty text, and a null text stays null with one
     line. A row without a doc_id counts as the smallest one. Rows that share a doc_id
     should be copies: each loses the lines found for any of them."""
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     drops = repeated_lines(docs, min_chars, min_docs).withColumnRenamed("doc_id", "_id")
-    joined = docs.drop("n_lines", "n_dropped").join(drops, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    joined = set_apart(docs.select(columns)).join(drops, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     numbers = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "drop")
     kept = F.array_join(F.transform(numbers, lambda i: F.get("_lines", i)), "\n")
-    return (joined.withColumn("_lines", lines)
-            .withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size(F.array_distinct("drop")), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("drop").isNull(), F.col("text")).otherwise(kept))
-            .drop("_id", "_lines", "drop"))
+    cleaned = (joined.withColumn("_lines", lines)
+               .withColumn("n_lines", F.size("_lines").cast("long"))
+               .withColumn("n_dropped", F.coalesce(F.size(F.array_distinct("drop")), F.lit(0)).cast("long"))
+               .withColumn("text", F.when(F.col("drop").isNull(), F.col("text")).otherwise(kept)))
+    return put_back(cleaned, columns, "n_lines", "n_dropped")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from quotelake.sources.folder import read_table
 CAPACITY = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL = "<|endoftext|>"
 #: How the vocabulary's tokenizer splits text before it merges bytes (published with it).
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -31,10 +32,11 @@ PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.
 
 
 def encoder(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; strings of special tokens count as ordinary text."""
+    """The tokenizer of a rank file. Its one special token, whose id follows the ranks, is also
+    recognised where a text spells it out, as the published tokenizer does."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
 def cut(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -53,7 +55,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, vocabulary: str | No
         for batch in bounded(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encode(text.as_py() or ""), END_ID).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
                 rows += [(doc_id, k, start, length, zlib.crc32(ids[start:start + length]))
                          for k, (start, length) in enumerate(cut(len(ids), capacity))]
             yield pa.RecordBatch.from_arrays(

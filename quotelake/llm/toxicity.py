@@ -27,8 +27,6 @@ PRIOR = 8.0
 LEAST_TOXIC = 4
 #: Taken off every word's log-odds, so that ordinary text scores below zero.
 DRIFT = 0.7
-#: A text is judged by so many of its highest segments at most.
-MOST_SEGMENTS = 50
 #: Passages expected by chance in fewer than one of so many texts are reported.
 SIGNIFICANT = 1 / 100
 
@@ -87,23 +85,22 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """(start, end, score) of all maximal-scoring segments, in order and in linear time.
 
     Only words that score above zero are visited; the fall between them comes from running
-    totals. Each open segment has the totals before and at its end."""
+    totals. Each open segment has the totals before and at its end, and a link to the nearest
+    earlier one that begins lower, the only kind that can be the start of a longer segment."""
     totals = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         start, low, high = i, totals[i], totals[i + 1]
-        passed = []
-        while found:
-            if found[-1][2] >= low:  # begins no lower: can't be the start of a longer one
-                passed.append(found.pop())
-            elif found[-1][3] < high:
-                start, _, low, _ = found.pop()
-                passed = []
-            else:
+        while True:
+            lower = len(found) - 1
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= high:
                 break
-        found += reversed(passed)
-        found.append((start, i + 1, low, high))
-    return [(start, end, high - low) for start, end, low, high in found]
+            start, low = found[lower][0], found[lower][2]
+            del found[lower:]
+        found.append((start, i + 1, low, high, lower))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 def _estimate(toxic: float, clean: float, prior: float) -> float:
@@ -111,6 +108,12 @@ def _estimate(toxic: float, clean: float, prior: float) -> float:
     return (toxic + PRIOR * prior) / (toxic + clean + PRIOR)
 
 
+def _base_rate(toxic: int, clean: int) -> float:
+    """Log-odds of the share of toxic documents, which all texts have while nothing is known
+    about them. Without any labelled document it is as good as zero."""
+    return float(np.log(toxic + 1e-6) - np.log(clean + 1))
+
+
 def _fit_words(sample: DataFrame) -> Model:
     """Log-odds of features from the documents of each label that have them."""
 
@@ -136,7 +139,7 @@ def _fit_words(sample: DataFrame) -> Model:
     docs = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = docs.get(1, 0), docs.get(0, 0)
     if not toxic or not clean:
-        return Model(np.zeros(0, np.uint64), np.zeros(0))
+        return Model(np.zeros(0, np.uint64), np.zeros(0), slope=0.0, shift=_base_rate(toxic, clean))
     found = (sample.select("text", "label").mapInArrow(features, "feature long, level long, parent long, toxic long")
              .groupBy("feature", "level", "parent").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
              .where(F.col("toxic") >= LEAST_TOXIC).orderBy("level").toPandas())
@@ -152,11 +155,12 @@ def _fit_words(sample: DataFrame) -> Model:
         share[feature] = _estimate(t, c, prior)
     features = np.array(list(share), np.int64).view(np.uint64)
     order, odds = np.argsort(features), np.array(list(share.values()))
-    return Model(features[order], np.log(odds / (1 - odds))[order])
+    return Model(features[order], np.log(odds / (1 - odds))[order], slope=0.0, shift=_base_rate(toxic, clean))
 
 
-def _segment_scores(sample: DataFrame, model: Model) -> DataFrame:
-    """(label, n_words, segments) of labelled texts, and how often words have each score."""
+def _measured(sample: DataFrame, model: Model) -> DataFrame:
+    """By labelled text: label, n_words, its ``highest`` segment, its total ``evidence``, and how
+    often its words have each score."""
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches):
@@ -164,24 +168,25 @@ def _segment_scores(sample: DataFrame, model: Model) -> DataFrame:
             words = hashed_words(batch.column("text"), ALPHANUMERIC, lower=True)
             scores = shared.value.scores(words)
             own = [scores[a:b] for a, b in zip(words.bounds[:-1], words.bounds[1:])]
-            segments = [sorted((s for _, _, s in maximal_segments(x)), reverse=True)[:MOST_SEGMENTS] for x in own]
+            segments = [[score for _, _, score in maximal_segments(x)] for x in own]
             counts = [np.unique(np.round(x, 1), return_counts=True) for x in own]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array(np.diff(words.bounds)), pa.array(segments, pa.list_(pa.float64())),
+                [batch.column("label"), pa.array(np.diff(words.bounds)), pa.array([max(s, default=0.0) for s in segments], pa.float64()),
+                 pa.array([shared.value.total(s, len(x)) for s, x in zip(segments, own)], pa.float64()),
                  pa.array([list(v) for v, _ in counts], pa.list_(pa.float64())),
                  pa.array([list(n) for _, n in counts], pa.list_(pa.int64()))],
-                ["label", "n_words", "segments", "values", "counts"])
+                ["label", "n_words", "highest", "evidence", "values", "counts"])
 
     return sample.select("text", "label").mapInArrow(
-        measure, "label int, n_words long, segments array<double>, values array<double>, counts array<long>")
+        measure, "label int, n_words long, highest double, evidence double, values array<double>, counts array<long>")
 
 
 def _calibrate(sample: DataFrame, model: Model) -> Model:
     """Fit the extreme-value distribution to the clean texts of a bounded sample, and the
-    probability to both labels."""
-    docs = _segment_scores(sample, model).toPandas()
+    probability to both labels, by the evidence that this distribution gives whole texts."""
+    docs = _measured(sample, model).toPandas()
     clean = docs[(docs["label"] == 0) & (docs["n_words"] > 0)]
-    if not len(clean) or docs["label"].nunique() < 2:
+    if not len(clean) or docs["label"].nunique() < 2 or not len(model.features):
         return model
     values, counts = np.concatenate(clean["values"].to_list()), np.concatenate(clean["counts"].to_list())
     low, high = 1e-3, 20.0
@@ -189,9 +194,9 @@ def _calibrate(sample: DataFrame, model: Model) -> Model:
         middle = (low + high) / 2
         low, high = (low, middle) if (counts * np.exp(middle * values)).sum() > counts.sum() else (middle, high)
     model.rate = low
-    highest = np.array([max(s, default=0.0) for s in clean["segments"]])
-    model.size = float(len(clean) / (clean["n_words"] * np.exp(-low * highest)).sum())
-    x = np.log1p([model.total(list(s), n) for s, n in zip(docs["segments"], docs["n_words"])])
+    model.size = float(len(clean) / (clean["n_words"] * np.exp(-low * clean["highest"])).sum())
+    docs = _measured(sample, model).select("label", "evidence").toPandas()
+    x = np.log1p(docs["evidence"].to_numpy())
     design, y = np.stack([x, np.ones(len(x))], 1), docs["label"].to_numpy()
     fitted = np.zeros(2)
     for _ in range(50):  # Newton's steps for logistic regression, lightly regularised

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules, repeated_passages
+from quotelake.llm import decontamination, language_id, line_dedup, near_duplicates, packing, quality_rules, repeated_passages
 from quotelake.sources.folder import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -125,10 +125,9 @@ def test_tokens_are_those_of_the_published_tokenizer():
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     published = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    published.encode_special_tokens = True
     ours = packing.encoder(os.path.join(folder, packing.VOCABULARY))
     for text in ["It's 1,024 words\n\n  of text ", "Éàü ñ 漢字 🙂​", "<|endoftext|> a<|endoftext|>", "\t\r\n x", "a" * 700]:
-        assert ours.encode_ordinary(text) == published.encode(text, add_special_tokens=False).ids
+        assert ours.encode(text, allowed_special="all") == published.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("histogram", [{1: 5000}, {1024: 3, 1: 1}, {700: 10, 300: 7, 24: 50}, {513: 4, 512: 4, 511: 4}])
@@ -260,7 +259,7 @@ def test_edited_copies_without_their_original_match_a_comparison_of_all_pairs(sp
     groups = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
     want = groups_of_all_pairs(split(texts), lambda a, b: shares_words(a, b) and word_similarity(a, b) >= 0.8)
     assert all(want[d] == want[group] for d, group in groups.items())
-    assert len(set(groups.values())) <= 1.1 * len(set(want.values()))
+    assert sum(groups[d] == group for d, group in want.items()) >= 0.95 * len(texts)
 
 
 def test_short_texts_match_a_comparison_of_all_pairs(spark):
@@ -276,6 +275,23 @@ def test_short_texts_match_a_comparison_of_all_pairs(spark):
     assert sum(groups[d] != group for d, group in want.items()) <= 0.02 * len(texts)
 
 
+def test_columns_named_like_inner_ones_come_out_unchanged(spark):
+    """Callers may have columns of any name."""
+    import corpus_pipeline
+    names = ["drop", "_id", "_lines", "_found", "_letters", "others", "digest", "hits", "items", "n_words", "n_lines",
+             "n_dropped", "score", "lang_pred", "words", "group_id"]
+    docs = spark.createDataFrame([(i, f"this is text number {i} of a few", "en", 0, *range(len(names))) for i in range(3)],
+                                 ["doc_id", "text", "lang", "n_chars", *names])
+    item = spark.createDataFrame([(1, "text number 1 of a few")], "item_id long, text string")
+    own = {"n_words", "hits", "items", "n_lines", "n_dropped", "score", "lang_pred"}
+    for result in (line_dedup.drop_repeated_lines(docs), decontamination.contamination(docs, item),
+                   language_id.identify(docs, language_id.fit(docs))):
+        assert all([r[n] for n in names if n not in own] == [k for k, n in enumerate(names) if n not in own] for r in result.collect())
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.without_repeated_lines, corpus_pipeline.without_near_duplicates):
+        kept = stage(spark, docs, "").collect()
+        assert kept and all(tuple(r)[4:] == tuple(range(len(names))) and r["text"] for r in kept)
+
+
 def test_awkward_rows_have_defined_results(awkward, nothing, spark):
     n = awkward.count()
     cleaned = line_dedup.drop_repeated_lines(awkward)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -68,6 +69,21 @@ def test_maximal_segments_match_their_definition():
         assert [s[:2] for s in toxicity.maximal_segments(np.array(x, float))] == best_first(x)
 
 
+def test_a_text_of_a_million_words_is_scanned_in_linear_time():
+    chance = np.random.default_rng(3)
+    began = time.perf_counter()
+    for scores in (chance.normal(-0.5, 1, 1_000_000), np.tile([1.0, -2.0], 500_000), np.tile([2.0, -1.0], 500_000)):
+        assert toxicity.maximal_segments(scores)
+    assert time.perf_counter() - began < 60
+
+
+def test_without_toxic_labels_no_text_is_predicted_toxic(spark):
+    docs = spark.createDataFrame([(i, f"plain text {i}") for i in range(200)], "doc_id long, text string")
+    for labels in ([], [(i, 0) for i in range(200)], [(0, 1)] + [(i, 0) for i in range(1, 200)]):
+        model = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert toxicity.find_toxic(docs, model).where("score >= 0.5").count() == 0
+
+
 def test_awkward_rows_and_missing_labels(spark, awkward, nothing):
     labels = spark.createDataFrame([(1, 1, None), (3, None, 5)], "doc_id long, quality int, toxic int")
     for docs in (awkward, nothing):
