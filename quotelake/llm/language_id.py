@@ -119,7 +119,7 @@ class Model:
         sizes = np.minimum(lengths[word] - skip, PART)
         scores = np.zeros((len(starts), len(self.languages)))
         order = np.argsort(sizes, kind="stable")  # parts of like size share a table
-        for some in np.array_split(order, len(order) // 8192 + 1):
+        for some in np.array_split(order, len(order) // 4096 + 1):
             table = lattice(self.pieces, letters, starts[word[some]] + skip[some], sizes[some])
             ends = table.forward(self.probability)[table.sizes, np.arange(len(some))]
             np.add.at(scores, word[some], np.log(ends))
@@ -161,7 +161,7 @@ def fit(labelled: DataFrame, vocabulary: str | None = None, sample_docs: int = S
     letters, starts = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(lengths) - lengths
     order = np.argsort(lengths, kind="stable")
     tables = [(lattice(pieces, letters, starts[some], lengths[some]), table.to_numpy()[some])
-              for some in np.array_split(order, len(order) // 8192 + 1)]
+              for some in np.array_split(order, len(order) // 4096 + 1)]
     for _ in range(ROUNDS):
         counts = sum(t.expected_counts(probability, weights) for t, weights in tables)[:-1] + 0.01
         probability[:-1] = counts / counts.sum(axis=0)
@@ -179,7 +179,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches):
         model = shared.value
-        for batch in bounded(batches, limit=8 << 20):
+        for batch in bounded(batches):
             words = hashed_words(batch.column("text"), lower=True)
             _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             names, scores = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
