@@ -14,6 +14,7 @@ failure. The rate limit is a pause after every good page, per task; ``partitions
 bounds how many tasks call the service at once.
 """
 
+import datetime
 import json
 import sys
 import time
@@ -25,6 +26,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from quotelake.schemas import PAGE_SCHEMA
 
@@ -73,25 +75,33 @@ def _good(status: int | None, body: str | None) -> bool:
     return isinstance(value, list) and len(value) > 0
 
 
+def _page_row(url_template: str, request: dict, timeout_s: float) -> tuple:
+    """One row of ``PAGE_SCHEMA``: the answer to one request."""
+    status, body, error = _get(url_template.format(**request), timeout_s)
+    return request["run_id"], request["dt"], request["page"], status, body, time.time_ns() // 1_000_000, error
+
+
 def _fetcher(url_template: str, timeout_s: float, pause_s: float, stop_on_bad: bool):
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=[f.name for f in PAGE_SCHEMA.fields]).astype({"status": "Int32"})
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stopped_run = None
+        run, out, stopped = None, [], False
         for req in batches:
-            out = []
-            for r in req.itertuples(index=False):
-                if stop_on_bad and r.run_id == stopped_run:
+            for request in req.to_dict("records"):
+                if request["run_id"] != run:
+                    if out:  # a task holds the responses of one run at a time
+                        yield frame(out)
+                    run, out, stopped = request["run_id"], [], False
+                if stopped:
                     continue
-                url = url_template.format(page=r.page, per_page=r.per_page, vs_currency=r.vs_currency,
-                                          dt=r.dt, run_id=r.run_id)
-                status, body, error = _get(url, timeout_s)
-                out.append((r.run_id, r.dt, r.page, status, body, time.time_ns() // 1_000_000, error))
-                if _good(status, body):
-                    if pause_s > 0:
-                        time.sleep(pause_s)
+                out.append(_page_row(url_template, request, timeout_s))
+                if _good(out[-1][3], out[-1][4]):
+                    time.sleep(pause_s)
                 else:
-                    stopped_run = r.run_id
-            frame = pd.DataFrame(out, columns=[f.name for f in PAGE_SCHEMA.fields])
-            yield frame.astype({"status": "Int32"})
+                    stopped = stop_on_bad
+        if out:
+            yield frame(out)
     return fetch
 
 
@@ -112,3 +122,45 @@ def read_quote_pages(runs: DataFrame, url_template: str, max_pages: int = DEFAUL
                      **options) -> DataFrame:
     """Page rows for ``runs`` (``run_id, dt`` and optionally ``vs_currency, per_page``)."""
     return fetch_pages(page_requests(runs, max_pages), url_template, **options)
+
+
+class QuotePages(DataSource):
+    """The service as a source to read from, once registered with
+    ``spark.dataSource.register(QuotePages)``:
+
+        spark.read.format("quote_pages").option("url", template).option("runs", "7:2024-06-14").load()
+
+    ``runs`` lists run ids and dates, separated by commas. Each run is a partition, which
+    requests its pages in order up to the first bad one. The options ``vs_currency``, ``per_page``,
+    ``max_pages``, ``timeout_s`` and ``pause_s`` have the defaults of ``read_quote_pages``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "quote_pages"
+
+    def schema(self):
+        return PAGE_SCHEMA
+
+    def reader(self, schema):
+        return QuotePagesReader(dict(self.options))
+
+
+class QuotePagesReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+
+    def partitions(self) -> list[InputPartition]:
+        runs = [run.strip().split(":") for run in self.options["runs"].split(",") if run.strip()]
+        return [InputPartition((int(run_id), datetime.date.fromisoformat(day))) for run_id, day in runs]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        option = lambda name, default: type(default)(self.options.get(name, default))
+        run_id, day = partition.value
+        for page in range(1, option("max_pages", DEFAULT_MAX_PAGES) + 1):
+            row = _page_row(self.options["url"], {
+                "run_id": run_id, "dt": day, "page": page, "per_page": option("per_page", DEFAULT_PER_PAGE),
+                "vs_currency": option("vs_currency", "usd")}, option("timeout_s", DEFAULT_TIMEOUT_S))
+            yield row
+            if not _good(row[3], row[4]):
+                break
+            time.sleep(option("pause_s", DEFAULT_PAUSE_S))

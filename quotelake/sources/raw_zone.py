@@ -7,6 +7,7 @@ the shape every raw-side operator takes.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def land_lines(lines: DataFrame, root: str, day_col: str = "dt", value_col: str = "value") -> None:
@@ -41,3 +42,13 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
         F.col("dt"),
         F.col("value"),
     )
+
+
+def read_envelopes(spark: SparkSession, root: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """The lines under ``root`` as columns, with the folder value in ``dt``.
+
+    Without a ``schema`` it is inferred from all lines, which reads them once more and keeps
+    every field that the service sent, also ones that the price table doesn't know. Lines that
+    don't parse have NULLs, and with an inferred schema their text in ``_corrupt_record``."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.json(root)
