@@ -1,5 +1,6 @@
 """Operators that learn: accuracy on documents they haven't seen, and awkward rows."""
 
+import collections
 import os
 import random
 import time
@@ -121,12 +122,18 @@ def test_links_without_a_scheme_count(spark):
 
 def test_pipeline_keeps_clean_documents_and_columns(spark, small):
     docs = read_table(spark, small, "documents")
-    kept = docs
+    kept, copies = docs, 0
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, kept, small)
         assert after.columns == docs.columns, name
-        kept = corpus_pipeline.stored(after, "test-stage")
-    assert 0.85 * docs.count() < kept.count() < docs.count()
+        before, kept = kept, corpus_pipeline.stored(after, "test-stage")
+        if name == "near_duplicates":  # all that goes has nearly the same words as another document
+            words = {r["doc_id"]: collections.Counter((r["text"] or "").lower().split()) for r in before.collect()}
+            gone = words.keys() - {r["doc_id"] for r in kept.collect()}
+            for d in gone:
+                assert any(5 * (words[d] & w).total() >= 4 * (words[d] | w).total() for o, w in words.items() if o != d), d
+            copies = len(gone)
+    assert 0.93 * (docs.count() - copies) < kept.count() < docs.count()
     assert corpus_pipeline.run(spark, small).select("doc_id").distinct().count() == kept.count()
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), small).count() == 0, name
