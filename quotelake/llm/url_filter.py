@@ -36,7 +36,8 @@ RULES = (
 )
 
 DAMPING = 0.85
-ROUNDS = 12
+#: Spreading ends when four more steps move less than this share of all trust and distrust.
+TOLERANCE = 1e-6
 #: Links that name a host, with or without a scheme.
 _HOST_LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
@@ -72,8 +73,11 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("n")))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, rounds: int = ROUNDS) -> DataFrame:
-    """(host, trust, distrust) that reach each host over links in ``rounds`` steps.
+def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING,
+              tolerance: float = TOLERANCE) -> DataFrame:
+    """(host, trust, distrust) that reach each host over links, however many, until further
+    steps change less than ``tolerance`` in all. Each step shrinks the change by ``damping``,
+    so the number of steps doesn't depend on the number of hosts.
 
     What a host has from its own listed pages isn't counted: those follow their rules, and
     say little about the host's other pages. ``seeds`` has host, trusted and blocked page
@@ -91,12 +95,15 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, roun
     start = stored(start.select("kind", "host", "mass"), "host-seeds")
     moved = lambda mass: mass.join(flows, ["kind", "host"]).select(
         "kind", F.col("to").alias("host"), (damping * F.col("mass") * F.col("share")).alias("mass"))
-    mass = start
-    for step in range(1, 0 if flows.isEmpty() else rounds):
-        mass = (moved(mass).union(start.select("kind", "host", (1 - damping) * F.col("mass")))
-                .groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
-        if step % 4 == 0:
-            mass = stored(mass, "host-masses")
+    mass, change = start, 0.0 if flows.isEmpty() else 1.0
+    while change > tolerance:
+        before = mass
+        for _ in range(4):
+            mass = (moved(mass).union(start.select("kind", "host", (1 - damping) * F.col("mass")))
+                    .groupBy("kind", "host").agg(F.sum("mass").alias("mass")))
+        mass = stored(mass, "host-masses")
+        moves = mass.union(before.select("kind", "host", -F.col("mass"))).groupBy("kind", "host").agg(F.sum("mass").alias("by"))
+        change = moves.agg(F.sum(F.abs("by"))).first()[0] or 0.0
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)
     return moved(mass).groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -106,6 +106,32 @@ def test_words_near_each_other_are_found_in_any_order(spark):
     assert [tuple(r) for r in near.collect()] == [(1, 0)]
 
 
+def test_reworded_passages_match_by_proximity(spark):
+    """Texts are words drawn at random; the rare passage of an item is around its rarest word."""
+    rng = random.Random(12)
+    common = [f"c{i}" for i in range(30)]
+    filler = lambda n: [rng.choice(common) for _ in range(n)]
+    rare = [f"rare{i}" for i in range(7)]
+    item = filler(20) + rare + filler(20)
+    mixed = [w for r in reversed(rare) for w in (r, rng.choice(common))]
+    apart = [w for r in rare for w in (r, *filler(8))]
+    texts = [filler(50) + item, filler(70) + mixed + filler(5), apart, filler(300), rare[:3], []]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, "too short"), (None, " ".join(item))], "item_id long, text string")
+    found = {r["doc_id"]: (r["items"], r["near_items"]) for r in decontamination.contamination(docs, items).collect()}
+    assert found == {0: (["7"], ["7"]), 1: ([], ["7"])} | {i: ([], []) for i in (2, 3, 4, 5)}
+
+
+def test_closest_places_of_terms_match_a_plain_search():
+    import numpy as np
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        words, terms = rng.integers(0, 12, 40).astype(np.uint64), np.array([2, 5, 7], np.uint64)
+        want = any(set(terms) <= set(words[i:i + 6]) for i in range(35))
+        assert decontamination.all_within(words, terms, 6) == want
+    assert not decontamination.all_within(words[:0], terms, 6)
+
+
 def test_packing_fills_sequences_without_gaps(spark, small):
     docs = read_table(spark, small, "documents")
     pieces = packing.pack(docs).toPandas()
@@ -278,12 +304,12 @@ def test_short_texts_match_a_comparison_of_all_pairs(spark):
 def test_columns_named_like_inner_ones_come_out_unchanged(spark):
     """Callers may have columns of any name."""
     import corpus_pipeline
-    names = ["drop", "_id", "_lines", "_found", "_letters", "others", "digest", "hits", "items", "n_words", "n_lines",
+    names = ["drop", "_id", "_lines", "_found", "_letters", "others", "digest", "hits", "items", "near_items", "n_words", "n_lines",
              "n_dropped", "score", "lang_pred", "words", "group_id"]
     docs = spark.createDataFrame([(i, f"this is text number {i} of a few", "en", 0, *range(len(names))) for i in range(3)],
                                  ["doc_id", "text", "lang", "n_chars", *names])
     item = spark.createDataFrame([(1, "text number 1 of a few")], "item_id long, text string")
-    own = {"n_words", "hits", "items", "n_lines", "n_dropped", "score", "lang_pred"}
+    own = {"n_words", "hits", "items", "near_items", "n_lines", "n_dropped", "score", "lang_pred"}
     for result in (line_dedup.drop_repeated_lines(docs), decontamination.contamination(docs, item),
                    language_id.identify(docs, language_id.fit(docs))):
         assert all([r[n] for n in names if n not in own] == [k for k, n in enumerate(names) if n not in own] for r in result.collect())

@@ -120,6 +120,14 @@ def test_links_without_a_scheme_count(spark):
     assert {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages).collect()} == {1: "block", 2: "block"}
 
 
+def test_distrust_passes_any_number_of_links(spark):
+    """A chain of made-up hosts, each linking to the next; the last has a blocked page."""
+    hosts = [*(f"farm{i}.com" for i in range(16)), "bad.net"]
+    pages = [(i, f"http://{a}/", f"<a href='http://{b}/'>") for i, (a, b) in enumerate(zip(hosts, [*hosts[1:], "other.com"]))]
+    judged = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["verdict"] for r in judged.collect()} == {"block"}
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, small):
     docs = read_table(spark, small, "documents")
     kept, copies = docs, 0
