@@ -181,7 +181,8 @@ class PendingLoads:
     2. ``rows/start=<s>/chunk=<c>``: their rows with run_id, in ``chunks`` parts by a hash
        of run_id, each part stamped with an instant of its own;
     3. a row in ``starts``, from which on the start counts;
-    4. a row in ``completed`` after the append of each part.
+    4. ``load_states``: after the append of each part, its runs as COMPLETED;
+    5. a row in ``completed`` for the part.
 
     A restart goes on with the parts that aren't in ``completed``. Such a part may have been
     appended in full, in part or not at all, so only the rows that the table lacks are
@@ -223,6 +224,20 @@ class PendingLoads:
                           & ~F.coalesce(F.col("load_state") == "COMPLETED", F.lit(False)))
         return todo.join(taken, "run_id", "left_anti")
 
+    def with_load_states(self, runs: DataFrame) -> DataFrame:
+        """``runs`` with load_state COMPLETED for all that this job has loaded."""
+        loaded = self._records("load_states", "run_id BIGINT, load_state STRING").distinct()
+        state = F.coalesce(loaded["load_state"], runs["load_state"]).alias("load_state")
+        return runs.join(loaded, "run_id", "left").select(*[state if c == "load_state" else runs[c] for c in runs.columns])
+
+    def _complete(self, start, chunk: int) -> None:
+        """Record the runs of a part, then the part itself. A stop in between repeats the first
+        step, so a run can be recorded twice."""
+        mine = F.pmod(F.xxhash64("run_id"), F.lit(start["chunks"])) == chunk
+        (self._staged("runs", "run_id BIGINT", [start]).where(mine).withColumn("load_state", F.lit("COMPLETED"))
+         .write.mode("append").parquet(f"{self.root}/load_states"))
+        self._record("completed", "start STRING, chunk INT", start["start"], chunk)
+
     def _take(self, runs: DataFrame, lines: DataFrame) -> None:
         start, at = unique_name("start"), now_utc()
         path = f"{self.root}/runs/start={start}"
@@ -253,5 +268,5 @@ class PendingLoads:
                 tables.append_missing(self.spark, rows, self.table, at)
             else:
                 tables.append_rows(self.spark, rows, self.table)
-            self._record("completed", "start STRING, chunk INT", start["start"], chunk)
+            self._complete(start, chunk)
         return self._rows(starts).select("run_id", *PRICE_COLUMNS)
