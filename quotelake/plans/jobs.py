@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.operators import all_fields
 from quotelake.operators import pages as P
 from quotelake.operators.envelopes import envelope_summary, quote_rows
 from quotelake.plans import raw_reports
@@ -33,6 +34,27 @@ def fullest_day_folder(lines: DataFrame) -> str | None:
     return None if row is None else row["dt"]
 
 
+def load_wide_table(spark: SparkSession, lines: DataFrame, path: str) -> list[all_fields.Field]:
+    """Write every record of ``lines`` with all its fields as Parquet under ``path``; returns the
+    fields. Nothing is written if there are none. The parsed records are written too, since
+    the types are known only after all of them have been read."""
+    records = L.stage(spark, all_fields.wide_records(lines), "wide-records")
+    fields = all_fields.infer_fields(records)
+    if fields:
+        all_fields.wide_rows(records, fields).write.parquet(path)
+    return fields
+
+
+def load_all_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the raw zone into a wide table with every field that the service sent; returns
+    its columns and nested fields with their types and how many rows have them."""
+    path = scratch_path(spark, "all-fields")
+    fields = load_wide_table(spark, raw_reports.raw_lines(spark, folder), path)
+    if not fields:
+        return spark.createDataFrame([], "field string, column_type string, filled_rows long")
+    return all_fields.describe_fields(spark.read.parquet(path), fields)
+
+
 def ingest_snapshot(spark: SparkSession, folder: str, day_folder: str | None = None,
                     date_text: str | None = None, at: datetime.datetime | None = None) -> DataFrame:
     """Load the lines of one day folder (default: the fullest) into a new price table under

@@ -3,7 +3,9 @@ folder's ``price_snapshots`` table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.operators import lookalikes
 from quotelake.operators import snapshots as S
+from quotelake.plans.loading import stage
 from quotelake.sources.folder import read_table
 from quotelake.sources.table import scan_dates
 
@@ -53,6 +55,12 @@ def coin_directory(spark, folder):
     return S.coin_directory(prices(spark, folder))
 
 
+def lookalike_coins(spark, folder):
+    """Coins whose names are equal or one character apart. The directory is written first, as
+    its names are compared in several ways."""
+    return lookalikes.lookalike_coins(stage(spark, S.coin_directory(prices(spark, folder)), "coin-directory"))
+
+
 def partition_row_counts(spark, folder):
     return S.partition_row_counts(prices(spark, folder))
 
