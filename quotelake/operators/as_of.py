@@ -14,17 +14,27 @@ from quotelake.functions.casts import epoch_millis
 from quotelake.operators.snapshots import price_points
 
 DAY_MS = 86_400_000
-_QUOTE = "struct<api_timestamp:bigint,price_usd:double>"
 
 
-def _carried(points: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(id, span, quote): the last quote of earlier days, for each of the ``wanted`` ids and
-    days. There is one row per coin and day here, however many quotes it has."""
-    last = points.groupBy("id", "span").agg(F.max("quote").alias("quote"))
-    both = last.unionByName(wanted.withColumn("quote", F.lit(None).cast(_QUOTE)))
-    days = both.groupBy("id", "span").agg(F.max("quote").alias("quote"), F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    return days.select("id", "span", F.last("quote", ignorenulls=True).over(earlier).alias("quote")).where("quote IS NOT NULL")
+def last_before(rows: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
+    """(row, point): each of ``rows`` with the last of the ``points`` of its keys at or before it.
+
+    ``rows`` has the keys, ``span``, ``at`` and ``row``, and ``points`` the keys, ``span``, ``at``
+    and ``point``, a struct that grows with ``at``. ``span`` numbers the pieces that are
+    sorted on their own, in the order of ``at``. None of these is null."""
+    nothing = F.lit(None).cast(points.schema["point"].dataType)
+    # One row per key and span from here, however many points it has.
+    last = points.groupBy(*keys, "span").agg(F.max("point").alias("point"))
+    both = last.unionByName(rows.select(*keys, "span").distinct().withColumn("point", nothing))
+    spans = both.groupBy(*keys, "span").agg(F.max("point").alias("point"))
+    earlier = Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select(*keys, "span", F.last("point", ignorenulls=True).over(earlier).alias("point")).where("point IS NOT NULL")
+
+    merged = points.unionByName(carried, allowMissingColumns=True).unionByName(rows, allowMissingColumns=True)
+    # NULL, the point carried into the span, comes first, and a point before rows of its instant.
+    so_far = (Window.partitionBy(*keys, "span").orderBy("at", F.col("row").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return merged.select("row", F.last("point", ignorenulls=True).over(so_far).alias("point")).where("row IS NOT NULL")
 
 
 def price_as_of(trades: DataFrame, prices: DataFrame, at: str = "traded_at", span_ms: int = DAY_MS) -> DataFrame:
@@ -37,21 +47,14 @@ def price_as_of(trades: DataFrame, prices: DataFrame, at: str = "traded_at", spa
     is sorted as one piece; with more than some millions of trades a coin and day, take less."""
     is_ntz = dict(trades.dtypes)[at] == "timestamp_ntz"
     span = F.floor(F.col("at") / span_ms).alias("span")
-    rows = trades.select(F.struct(*[c for c in trades.columns if c not in ("api_timestamp", "price_usd")]).alias("trade"),
+    rows = trades.select(F.struct(*[c for c in trades.columns if c not in ("api_timestamp", "price_usd")]).alias("row"),
                          F.col("id").cast("string").alias("id"), epoch_millis(F.col(at), is_ntz).alias("at"))
     points = price_points(prices).select("id", F.col("api_timestamp").alias("at"),
-                                         F.struct("api_timestamp", "price_usd").alias("quote"))
-    points = points.select("*", span)
-    known = rows.where(F.col("id").isNotNull() & F.col("at").isNotNull()).select("*", span)
-    carried = _carried(points, known.select("id", "span").distinct()).withColumn("at", F.lit(None).cast("bigint"))
-
-    merged = points.unionByName(carried).unionByName(known, allowMissingColumns=True)
-    # NULL, the quote carried into the day, comes first, and a quote before trades of its instant.
-    so_far = (Window.partitionBy("id", "span").orderBy("at", F.col("trade").isNotNull())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    priced = merged.select("trade", F.last("quote", ignorenulls=True).over(so_far).alias("quote")).where("trade IS NOT NULL")
-    rest = rows.where(F.col("id").isNull() | F.col("at").isNull()).select("trade", F.lit(None).cast(_QUOTE).alias("quote"))
-    return priced.union(rest).select("trade.*", "quote.*")
+                                         F.struct("api_timestamp", "price_usd").alias("point")).select("*", span)
+    known = F.col("id").isNotNull() & F.col("at").isNotNull()
+    priced = last_before(rows.where(known).select("*", span), points, ["id"])
+    rest = rows.where(~known).select("row", F.lit(None).cast(points.schema["point"].dataType).alias("point"))
+    return priced.union(rest).select("row.*", "point.*")
 
 
 def priced_trades(trades: DataFrame, prices: DataFrame, at: str = "traded_at", value: str = "value") -> DataFrame:
