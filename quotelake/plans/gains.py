@@ -7,10 +7,14 @@ An account's history grows without bound, so sums run within pieces of it, and w
 piece hands on to the next is one row.
 """
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.casts import utc_date_from_millis
 from quotelake.operators.as_of import last_before, price_as_of
+from quotelake.operators.snapshots import price_points
 from quotelake.plans.loading import stage
 
 ACCOUNT = ["user_id", "id"]
@@ -86,3 +90,45 @@ def gains_of_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """``realised_gains`` of trades without a price: each takes its coin's last quote before it.
     Trades without such a quote are left out."""
     return realised_gains(price_as_of(trades, prices).where("price_usd IS NOT NULL"))
+
+
+def _each_day(first: Column, keys: list[str], last_day: datetime.date) -> Column:
+    """All days from ``first`` until the next row of the same keys, or until ``last_day``."""
+    following = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), F.lit(last_day))
+    return F.when(first <= until, F.sequence(first, until))
+
+
+def closing_prices(prices: DataFrame, first_day: datetime.date, last_day: datetime.date) -> DataFrame:
+    """(id, day, price_usd): each coin's last price when a UTC day ends, however old it is."""
+    day = utc_date_from_millis(F.col("api_timestamp"))
+    last = price_points(prices).withColumn("day", day).where(F.col("day") <= F.lit(last_day)).groupBy("id", "day").agg(
+        F.max(F.struct("api_timestamp", "price_usd")).alias("quote"))
+    days = _each_day(F.greatest("day", F.lit(first_day)), ["id"], last_day)
+    return last.select("id", "quote.price_usd", days.alias("days")).select("id", F.explode("days").alias("day"), "price_usd")
+
+
+def portfolio_value(trades: DataFrame, prices: DataFrame, last_day: datetime.date) -> DataFrame:
+    """(user_id, day, coins_held, value_usd, cost_usd) for each user and UTC day from their first
+    trade to ``last_day``: what their coins are worth when the day ends, and what they cost.
+
+    ``trades`` are those of ``gains_of_trades``; later ones don't count."""
+    day = utc_date_from_millis(F.unix_millis("traded_at")).alias("day")
+    priced = price_as_of(trades, prices).where("price_usd IS NOT NULL").where(day <= F.lit(last_day))
+    priced = stage(trades.sparkSession, priced, "priced-trades")
+    first_day = priced.select(F.min(day)).first()[0] or last_day
+    bought = priced.where(~F.col("is_sale")).select(*ACCOUNT, day, "units", (F.col("units") * F.col("price_usd")).alias("cost"))
+    used = realised_gains(priced).select(*ACCOUNT, day, -F.col("covered_units"), -F.col("cost_usd"))
+    changes = bought.union(used).groupBy(*ACCOUNT, "day").agg(F.sum("units").alias("units"), F.sum("cost").alias("cost"))
+    # One row per account and day from here.
+    so_far = Window.partitionBy(*ACCOUNT).orderBy("day")
+    held = changes.select(*ACCOUNT, F.sum("units").over(so_far).alias("units"), F.sum("cost").over(so_far).alias("cost"),
+                          _each_day(F.col("day"), ACCOUNT, last_day).alias("days")).where("units > 0")
+    worth = (held.select(*ACCOUNT, "units", "cost", F.explode("days").alias("day"))
+             .join(closing_prices(prices, first_day, last_day), ["id", "day"])
+             .groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("coins_held"), F.sum("cost").alias("cost_usd"),
+                                            F.sum(F.col("units") * F.col("price_usd")).alias("value_usd")))
+    users = priced.groupBy("user_id").agg(F.min(day).alias("first"))
+    days = users.select("user_id", F.explode(F.sequence("first", F.lit(last_day))).alias("day"))
+    return days.join(worth, ["user_id", "day"], "left").select(
+        "user_id", "day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("coins_held", "value_usd", "cost_usd")])

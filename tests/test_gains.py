@@ -1,13 +1,14 @@
 """Sales matched with the oldest purchases, against a queue for each account. All trades are
 made up for the test."""
 
+import bisect
 import collections
 import datetime
 import random
 
 import pytest
 
-from quotelake.plans.gains import realised_gains
+from quotelake.plans.gains import portfolio_value, realised_gains
 
 TRADES = "user_id long, id string, event_id long, traded_at timestamp, is_sale boolean, units long, price_usd double"
 
@@ -46,3 +47,48 @@ def test_sales_match_queues_of_purchases(spark, piece_rows):
     assert [g[:6] for g in got] == [w[:6] for w in want]
     assert [g[6:] for g in got] == [pytest.approx(w[6:], rel=1e-9, abs=1e-6) for w in want]
     assert realised_gains(spark.createDataFrame([], TRADES)).count() == 0
+
+
+def day_by_day(trades, quotes, last_day):
+    """Every user's coins at the end of each day, from the units and costs that sales leave."""
+    one, found = datetime.timedelta(days=1), []
+    changes = collections.defaultdict(list)
+    trades = [t for t in trades if t[3].date() <= last_day]
+    for user, coin, _, at, is_sale, units, price in trades:
+        if not is_sale:
+            changes[user, at.date()].append((coin, units, units * price))
+    for user, coin, _, at, _, covered, _, cost in with_queues(trades):
+        changes[user, at.date()].append((coin, -covered, -cost))
+    series = collections.defaultdict(list)
+    for coin, at, price in sorted(quotes):
+        series[coin].append((at, price))
+    for user in {t[0] for t in trades}:
+        day, held = min(t[3].date() for t in trades if t[0] == user), collections.defaultdict(lambda: [0, 0.0])
+        while day <= last_day:
+            for coin, units, cost in changes.get((user, day), ()):
+                held[coin][0] += units
+                held[coin][1] += cost
+            ends = datetime.datetime.combine(day + one, datetime.time())
+            own = [(units, cost, series[c][bisect.bisect_left(series[c], (ends,)) - 1][1]) for c, (units, cost) in held.items() if units]
+            found.append((user, day, len(own), sum(u * p for u, _, p in own), sum(c for _, c, _ in own)))
+            day += one
+    return sorted(found)
+
+
+def test_portfolios_match_a_walk_through_all_days(spark):
+    chance = random.Random(2)
+    start = datetime.datetime(2024, 1, 1)
+    at = lambda hours: start + datetime.timedelta(hours=chance.randrange(hours))
+    quotes = [(c, start - datetime.timedelta(days=9), 1.5) for c in "ab"] + [
+        (c, t, chance.choice([0.5, 2.0, 7.0])) for c in "ab" for t in {at(900) for _ in range(25)}]
+    trades = [(chance.randrange(4), chance.choice("ab"), n, at(1200), chance.random() < 0.5, chance.randrange(1, 9)) for n in range(60)]
+    last = lambda coin, t: max(q[1:] for q in quotes if q[0] == coin and q[1] <= t)[1]
+    millis = lambda t: int(t.replace(tzinfo=datetime.timezone.utc).timestamp() * 1000)
+    prices = spark.createDataFrame([(c, millis(t), p) for c, t, p in quotes], "id string, api_timestamp long, price_usd double")
+    rows = spark.createDataFrame([(u, c, n, t.replace(tzinfo=datetime.timezone.utc), s, k) for u, c, n, t, s, k in trades],
+                                 TRADES.rpartition(",")[0])
+    end = datetime.date(2024, 2, 15)
+    want = day_by_day([(*t, last(t[1], t[3])) for t in trades], quotes, end)
+    got = sorted(map(tuple, portfolio_value(rows, prices, end).collect()))
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert [g[3:] for g in got] == [pytest.approx(w[3:], rel=1e-9, abs=1e-9) for w in want]
