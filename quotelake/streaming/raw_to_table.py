@@ -18,11 +18,17 @@ from quotelake.plans.loading import now_utc, path_exists
 from quotelake.sources import table as tables
 
 
-def read_raw_stream(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of landed raw lines under ``root/dt=.../``: ``path``, ``dt``, ``value``."""
+def read_raw_stream(spark: SparkSession, root: str, files_per_batch: int | None = None,
+                    bytes_per_batch: int | None = None) -> DataFrame:
+    """A stream of landed raw lines under ``root/dt=.../``: ``path``, ``dt``, ``value``.
+
+    A batch is bounded by its number of files or by their size, not by both. Every batch has
+    a fixed cost, so for many small files a size is the better bound."""
     reader = spark.readStream.schema("value STRING, dt STRING")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     df = reader.text(root)
     return df.select(F.col("_metadata.file_path").alias("path"), "dt", "value")
 
