@@ -6,6 +6,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -145,3 +146,12 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, small):
     assert corpus_pipeline.run(spark, small).select("doc_id").distinct().count() == kept.count()
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), small).count() == 0, name
+
+
+def test_quality_is_learned_from_every_labelled_document(spark):
+    texts = ["### " * (i % 9 + 1) if i % 3 else "plain words, " * (i % 50 + 1) for i in range(20_500)]
+    rows = spark.createDataFrame([(i, t, int(i % 3 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    model = quality_ranking.fit(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    assert np.allclose(model.mean, quality_ranking.text_features(pa.array(texts)).mean(0), rtol=1e-9)
+    scores = quality_ranking.rank_quality(rows, model).join(rows, "doc_id")
+    assert scores.where("(score >= 0.5) = (quality = 1)").count() == len(texts)
