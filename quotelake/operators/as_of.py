portfolio_value: deal quotes out once, holdings by month

Symptom: portfolio_value wrote 239 MB of shuffle for 0.04 GB of input. Every quote was shuffled up to three times, and each day of each holding travelled as a row of its own.
Evidence: Event log by stage: quotes were dealt out by coin and instant, then by coin and day for the last quote of a day, then again to be sorted with the trades. Holdings were spread over days before the join with closing prices, and the periods' opening sums were computed anew for purchases and for sales.
Fix: Quotes are dealt out by coin and day from the start, and all later steps work on them there. Holdings join closing prices by month and are spread over days after the shuffle. A user's days and values are put together without another one. The opening sums are written once. No table is broadcast for this.
Effect: at 1 GB of input CPU 1281 -> 860 s, shuffle 6.16 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.14 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 571 -> 144 MB; at 6 GB of input CPU 4592 -> 2959 s, shuffle 36.07 -> 16.84 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 6.72 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 570 -> 285 MB; with hot keys, at 1 GB of input CPU 1160 -> 835 s, shuffle 5.34 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 571 -> 143 MB.

@@ -23,12 +23,16 @@ def last_before(rows: DataFrame, points: DataFrame, keys: list[str]) -> DataFram
     and ``point``, a struct that grows with ``at``. ``span`` numbers the pieces that are
     sorted on their own, in the order of ``at``. None of these is null."""
     nothing = F.lit(None).cast(points.schema["point"].dataType)
+    # Points, the only rows that can be many more than ``rows``, are dealt out once for all steps.
+    points, rows = (df.repartition(*keys, "span") for df in (points, rows))
     # One row per key and span from here, however many points it has.
-    last = points.groupBy(*keys, "span").agg(F.max("point").alias("point"))
-    both = last.unionByName(rows.select(*keys, "span").distinct().withColumn("point", nothing))
-    spans = both.groupBy(*keys, "span").agg(F.max("point").alias("point"))
-    earlier = Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    carried = spans.select(*keys, "span", F.last("point", ignorenulls=True).over(earlier).alias("point")).where("point IS NOT NULL")
+    last = points.groupBy(*keys, "span").agg(F.max(F.struct("at", "point"))["point"].alias("point"))
+    asked = rows.select(*keys, "span").distinct().select("*", nothing.alias("point"), F.lit(True).alias("asked"))
+    spans = last.repartition(*keys).unionByName(asked.repartition(*keys), allowMissingColumns=True)
+    earlier = Window.partitionBy(*keys).orderBy("span").rangeBetween(Window.unboundedPreceding, -1)
+    # Only spans with rows need what came before them.
+    carried = spans.withColumn("point", F.last("point", ignorenulls=True).over(earlier)).where(
+        "asked AND point IS NOT NULL").drop("asked").repartition(*keys, "span")
 
     merged = points.unionByName(carried, allowMissingColumns=True).unionByName(rows, allowMissingColumns=True)
     # NULL, the point carried into the span, comes first, and a point before rows of its instant.
@@ -49,8 +53,8 @@ def price_as_of(trades: DataFrame, prices: DataFrame, at: str = "traded_at", spa
     span = F.floor(F.col("at") / span_ms).alias("span")
     rows = trades.select(F.struct(*[c for c in trades.columns if c not in ("api_timestamp", "price_usd")]).alias("row"),
                          F.col("id").cast("string").alias("id"), epoch_millis(F.col(at), is_ntz).alias("at"))
-    points = price_points(prices).select("id", F.col("api_timestamp").alias("at"),
-                                         F.struct("api_timestamp", "price_usd").alias("point")).select("*", span)
+    points = price_points(prices, F.floor(F.col("api_timestamp") / span_ms)).select(
+        "id", "span", F.col("api_timestamp").alias("at"), F.struct("api_timestamp", "price_usd").alias("point"))
     known = F.col("id").isNotNull() & F.col("at").isNotNull()
     priced = last_before(rows.where(known).select("*", span), points, ["id"])
     rest = rows.where(~known).select("row", F.lit(None).cast(points.schema["point"].dataType).alias("point"))

@@ -7,7 +7,7 @@ over raw rows; per-day aggregates combine partially on the map side, so a hot da
 no single-task bottleneck.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.casts import utc_date_from_millis
@@ -37,11 +37,20 @@ def with_previous(rows: DataFrame, columns: list[str]) -> DataFrame:
             .withColumn("previous", F.coalesce("__inside", "__carried")).drop("__inside", "__last", "__carried"))
 
 
-def price_points(prices: DataFrame) -> DataFrame:
-    """One price per coin and fetch instant: the greatest of its rows at that instant."""
-    return (prices.where(F.col("id").isNotNull() & F.col("api_timestamp").isNotNull()
+def price_points(prices: DataFrame, span: Column | None = None) -> DataFrame:
+    """One price per coin and fetch instant: the greatest of its rows at that instant.
+
+    With ``span``, made from api_timestamp, the points have it as a column and are dealt out by
+    coin and span, so grouping or sorting them by both takes no other shuffle."""
+    known = prices.where(F.col("id").isNotNull() & F.col("api_timestamp").isNotNull()
                          & F.col("price_usd").isNotNull())
-            .groupBy("id", "api_timestamp").agg(F.max("price_usd").alias("price_usd")))
+    if span is None:
+        return known.groupBy("id", "api_timestamp").agg(F.max("price_usd").alias("price_usd"))
+    dealt = known.select("id", span.alias("span"), "api_timestamp", "price_usd").repartition("id", "span")
+    # Structs are compared in sorted order. That takes less memory here than a hash table of all
+    # points, and the order serves later groupings by coin and span.
+    greatest = F.max(F.struct("price_usd"))["price_usd"]
+    return dealt.groupBy("id", "span", "api_timestamp").agg(greatest.alias("price_usd"))
 
 
 def newest_first_key():

@@ -61,7 +61,8 @@ def realised_gains(trades: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame
     traded_at, purchases before sales, then event_id and units. Repeated rows are trades of
     their own. A sale of more than is held is covered in part, or not at all."""
     running = stage(trades.sparkSession, _running(trades).withColumn("trade", F.monotonically_increasing_id()), "account-trades")
-    rows = running.join(_opening(running), [*ACCOUNT, "period"])
+    # Purchases and both ends of sales are read from it.
+    rows = stage(trades.sparkSession, running.join(_opening(running), [*ACCOUNT, "period"]), "opened-trades")
     opening = F.col("bought_0") - F.col("sold_0")
     # Units sold without being held, up to and before each trade.
     short, short_before = (-F.least("low_0", opening + F.col(c)) for c in ("low", "low_before"))
@@ -92,20 +93,25 @@ def gains_of_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
     return realised_gains(price_as_of(trades, prices).where("price_usd IS NOT NULL"))
 
 
-def _each_day(first: Column, keys: list[str], last_day: datetime.date) -> Column:
-    """All days from ``first`` until the next row of the same keys, or until ``last_day``."""
+def _until(keys: list[str], last_day: datetime.date) -> Column:
+    """The day before the next row of the same keys, or ``last_day``."""
     following = F.lead("day").over(Window.partitionBy(*keys).orderBy("day"))
-    until = F.coalesce(F.date_sub(following, 1), F.lit(last_day))
-    return F.when(first <= until, F.sequence(first, until))
+    return F.coalesce(F.date_sub(following, 1), F.lit(last_day))
+
+
+def _months(first: Column, until: Column) -> Column:
+    """The first day of each month that has days from ``first`` to ``until``; none if there are no days."""
+    return F.explode(F.when(first <= until, F.sequence(F.trunc(first, "MM"), until, F.expr("INTERVAL 1 MONTH")))).alias("month")
 
 
 def closing_prices(prices: DataFrame, first_day: datetime.date, last_day: datetime.date) -> DataFrame:
     """(id, day, price_usd): each coin's last price when a UTC day ends, however old it is."""
-    day = utc_date_from_millis(F.col("api_timestamp"))
-    last = price_points(prices).withColumn("day", day).where(F.col("day") <= F.lit(last_day)).groupBy("id", "day").agg(
+    points = price_points(prices, utc_date_from_millis(F.col("api_timestamp"))).withColumnRenamed("span", "day")
+    last = points.where(F.col("day") <= F.lit(last_day)).groupBy("id", "day").agg(
         F.max(F.struct("api_timestamp", "price_usd")).alias("quote"))
-    days = _each_day(F.greatest("day", F.lit(first_day)), ["id"], last_day)
-    return last.select("id", "quote.price_usd", days.alias("days")).select("id", F.explode("days").alias("day"), "price_usd")
+    first, until = F.greatest("day", F.lit(first_day)), _until(["id"], last_day)
+    days = last.select("id", "quote.price_usd", first.alias("first"), until.alias("until")).where("first <= until")
+    return days.select("id", F.explode(F.sequence("first", "until")).alias("day"), "price_usd")
 
 
 def portfolio_value(trades: DataFrame, prices: DataFrame, last_day: datetime.date) -> DataFrame:
@@ -120,15 +126,22 @@ def portfolio_value(trades: DataFrame, prices: DataFrame, last_day: datetime.dat
     bought = priced.where(~F.col("is_sale")).select(*ACCOUNT, day, "units", (F.col("units") * F.col("price_usd")).alias("cost"))
     used = realised_gains(priced).select(*ACCOUNT, day, -F.col("covered_units"), -F.col("cost_usd"))
     changes = bought.union(used).groupBy(*ACCOUNT, "day").agg(F.sum("units").alias("units"), F.sum("cost").alias("cost"))
-    # One row per account and day from here.
+    # One row per account and day with trades from here.
     so_far = Window.partitionBy(*ACCOUNT).orderBy("day")
     held = changes.select(*ACCOUNT, F.sum("units").over(so_far).alias("units"), F.sum("cost").over(so_far).alias("cost"),
-                          _each_day(F.col("day"), ACCOUNT, last_day).alias("days")).where("units > 0")
-    worth = (held.select(*ACCOUNT, "units", "cost", F.explode("days").alias("day"))
-             .join(closing_prices(prices, first_day, last_day), ["id", "day"])
-             .groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("coins_held"), F.sum("cost").alias("cost_usd"),
-                                            F.sum(F.col("units") * F.col("price_usd")).alias("value_usd")))
+                          F.col("day").alias("first"), _until(ACCOUNT, last_day).alias("until")).where("units > 0 AND user_id IS NOT NULL")
+    # What is held is dealt out by month, and spread over the days only then.
+    month = F.trunc("day", "MM").alias("month")
+    closing = closing_prices(prices, first_day, last_day).select("*", month)
+    worth = held.select("*", _months(F.col("first"), F.col("until"))).join(closing, ["id", "month"]).where(
+        "day BETWEEN first AND until").select("user_id", "month", "day", "cost", (F.col("units") * F.col("price_usd")).alias("value"))
     users = priced.groupBy("user_id").agg(F.min(day).alias("first"))
-    days = users.select("user_id", F.explode(F.sequence("first", F.lit(last_day))).alias("day"))
-    return days.join(worth, ["user_id", "day"], "left").select(
-        "user_id", "day", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("coins_held", "value_usd", "cost_usd")])
+    months = users.select("*", _months(F.col("first"), F.lit(last_day))).repartition("user_id", "month")
+    days = months.select("user_id", "month", F.explode(F.sequence(
+        F.greatest("first", "month"), F.least(F.last_day("month"), F.lit(last_day)))).alias("day"))
+    # A user's days of one month stay together, so days and what is held on them meet without another shuffle.
+    both = worth.repartition("user_id", "month").unionByName(days, allowMissingColumns=True)
+    zero = F.lit(0.0)
+    return both.groupBy("user_id", "month", "day").agg(
+        F.count("value").alias("coins_held"), F.coalesce(F.sum("value"), zero).alias("value_usd"),
+        F.coalesce(F.sum("cost"), zero).alias("cost_usd")).drop("month")

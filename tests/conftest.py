@@ -32,6 +32,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def plan_of(spark):
+    """Gives the physical plan of a DataFrame as text, as it is before anything has run."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield lambda df: df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from quotelake.plans.gains import portfolio_value, realised_gains
+from quotelake.plans.gains import closing_prices, portfolio_value, realised_gains
 
 TRADES = "user_id long, id string, event_id long, traded_at timestamp, is_sale boolean, units long, price_usd double"
 
@@ -92,3 +92,19 @@ def test_portfolios_match_a_walk_through_all_days(spark):
     got = sorted(map(tuple, portfolio_value(rows, prices, end).collect()))
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert [g[3:] for g in got] == [pytest.approx(w[3:], rel=1e-9, abs=1e-9) for w in want]
+
+
+def test_trades_without_a_user_are_worth_nothing(spark):
+    at = datetime.datetime(2024, 1, 30, 12, tzinfo=datetime.timezone.utc)
+    trades = spark.createDataFrame([(None, "a", 1, at, False, 5), (1, "a", 2, at, False, 5)], TRADES.rpartition(",")[0])
+    prices = spark.createDataFrame([("a", 0, 2.0)], "id string, api_timestamp long, price_usd double")
+    days = [datetime.date(2024, 1, 30), datetime.date(2024, 1, 31), datetime.date(2024, 2, 1)]
+    got = {tuple(r) for r in portfolio_value(trades, prices, days[-1]).collect()}
+    assert got == {(1, d, 1, 10.0, 10.0) for d in days} | {(None, d, 0, 0.0, 0.0) for d in days}
+
+
+def test_closing_prices_deal_quotes_out_once(spark, plan_of):
+    prices = spark.createDataFrame([("a", 0, 2.0)], "id string, api_timestamp long, price_usd double")
+    plan = plan_of(closing_prices(prices, datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)))
+    # By coin and day, and then one row of each day by coin.
+    assert plan.count("Exchange hashpartitioning") == 2

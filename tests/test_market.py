@@ -4,6 +4,7 @@ of the small tables are made up for the tests."""
 import datetime
 import math
 import random
+import re
 
 import pytest
 
@@ -72,3 +73,11 @@ def test_trades_take_the_last_quote_before_them(spark):
         assert got.columns == ["n", "id", "traded_at", "value", "api_timestamp", "price_usd"]
         assert sorted((r["n"], r["api_timestamp"], r["price_usd"]) for r in got.collect()) == want
     assert {r["units"] for r in priced_trades(rows, prices).collect()} == {None, 2.0, 3.0, 6.0}
+
+
+def test_quotes_are_sorted_where_they_are_dealt_out(spark, plan_of):
+    prices = spark.createDataFrame([("a", 0, 2.0, 1.0)], PRICES)
+    trades = spark.createDataFrame([("a", datetime.datetime(2024, 1, 1))], "id string, traded_at timestamp")
+    plan = plan_of(price_as_of(trades, prices))
+    # No exchange between the sort by time and the quotes and trades put together.
+    assert re.search(r"Sort \[id#\d+ .* at#.*\n\W*Union", plan)
