@@ -41,6 +41,34 @@ def test_difference_cover_has_every_remainder():
     assert {(a - b) % period for a in cover for b in cover} == set(range(period))
 
 
+def test_short_texts_are_hashed_together():
+    """As many steps for many texts as for one, and no passage reaches into the next text."""
+    import numpy as np
+    import pyarrow as pa
+    size, period = repeated_passages.LENGTH, repeated_passages.PERIOD
+    lengths = [0, size - 1, size, 0, size + 1, 3000, 7, 900, 0]
+    texts = [bytes(i % 251 for i in range(n)) for n in lengths]
+    cover = [[p for p in range(n - size + period) if p % period in repeated_passages.COVER] if n >= size else [] for n in lengths]
+    chosen = [c[::5] for c in cover]
+    batch = pa.record_batch({"text": pa.array(texts), "places": pa.array([np.array(c, "<u4").tobytes() for c in chosen])})
+    calls = []
+
+    class Counted(repeated_passages.PrefixHashes):
+        def __call__(self, text, starts, length):
+            calls.append(length)
+            return super().__call__(text, starts, length)
+
+    places, _, counts = repeated_passages._sample_hashes(Counted(), batch)
+    assert places.tolist() == sum(cover, []) and counts.tolist() == [len(c) for c in cover]
+    starts, hashes, counts = repeated_passages._suspect_hashes(Counted(), batch)
+    want = [[s for s in range(n - size + 1) if any(0 <= p - s < period for p in c)] for n, c in zip(lengths, chosen)]
+    before = [sum(lengths[:i]) for i in range(len(lengths))]
+    assert starts.tolist() == [b + s for b, w in zip(before, want) for s in w] and counts.tolist() == [len(w) for w in want]
+    passages = [t[s:s + size] for t, w in zip(texts, want) for s in w]
+    assert len(set(zip(passages, hashes.tolist()))) == len(set(passages)) == len(set(hashes.tolist()))
+    assert len(calls) == 2
+
+
 def test_line_dedup_matches_a_count_of_all_lines(spark, small):
     docs = read_table(spark, small, "documents")
     texts, holders = texts_of(docs), collections.defaultdict(set)
