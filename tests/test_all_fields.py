@@ -84,3 +84,9 @@ def test_names_that_differ_in_case_are_one_column(spark):
 def test_no_records_give_no_table(spark):
     lines = spark.createDataFrame([(None,), ("{}",), ('{"data":[]}',)], "value string")
     assert jobs.load_wide_table(spark, lines, scratch_path(spark, "wide")) == []
+
+
+def test_records_do_not_carry_their_whole_line(spark, plan_of):
+    """What stays of a line is chosen before its records become rows, so work grows with its length only."""
+    plan = plan_of(all_fields.wide_records(spark.createDataFrame([(LINES[0],)], "value string")))
+    assert 0 < plan.index("Generate explode(") < plan.index("map_filter(")
